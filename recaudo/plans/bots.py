@@ -60,7 +60,12 @@ def _best_row(rows: DataFrame, key: list[str]) -> DataFrame:
 
 
 def _multi_rows(attrs: DataFrame, slots: DataFrame, join_key: list[str]) -> DataFrame:
-    joined = attrs.join(slots, join_key, "inner")
+    s = slots.select(*[F.col(k).alias(f"_k_{k}") for k in join_key], *[f"p{i}" for i in range(1, 10)])
+    cond = None
+    for k in join_key:
+        c = attrs[k].eqNullSafe(s[f"_k_{k}"])
+        cond = c if cond is None else cond & c
+    joined = attrs.join(s, cond, "inner").drop(*[f"_k_{k}" for k in join_key])
     chunks = F.explode(F.array(*[
         F.struct(F.lit(n).alias("chunk"), F.col(f"p{3 * n - 2}").alias("a"),
                  F.col(f"p{3 * n - 1}").alias("b"), F.col(f"p{3 * n}").alias("c"))

@@ -16,7 +16,49 @@ def load(name: str) -> str:
 
 
 # Job name -> statement file.
-STATEMENTS: dict[str, str] = {}
+STATEMENTS: dict[str, str] = {
+    "sms_campaign_filters": "eligible_accounts",
+    "sms_campaign": "sms_send_list",
+    "email_campaign": "email_send_list",
+    "campaign_preview": "sms_list_preview",
+    "split_even_parts": "sms_list_parts",
+    "merge_export_parts": "sms_list_merged",
+    "new_accounts": "new_portfolio_rows",
+    "new_accounts_sms": "new_accounts_sms_list",
+    "summary_accounts": "accounts_per_grid_cell",
+    "summary_debt": "debt_per_grid_cell",
+    "summary_records": "records_with_subtotals",
+    "debt_band_distribution": "debt_band_counts",
+    "top_three_phones": "account_top_mobiles",
+    "stage_classification": "feed_stages",
+    "assignment_load": "assignment_sheets",
+    "repair_shifted_rows": "repaired_feed",
+    "upload_sheet": "upload_sheet_rows",
+    "split_packed_lines": "packed_lines_split",
+    "valid_lines": "valid_feed_lines",
+    "repaired_lines": "rebuilt_landlines",
+    "line_validation": "validated_lines",
+    "daily_presence": "presence_by_day",
+    "daily_assigned_counts": "daily_account_counts",
+    "snapshot_day_upsert": "snapshot_days",
+    "consolidate_payments": "payments_all_layouts",
+    "payment_file_totals": "payment_totals_per_file",
+    "payment_ledger_upsert": "payment_ledger",
+    "payments_per_account": "payment_totals_per_account",
+    "call_effectiveness": "labelled_calls",
+    "call_effectiveness_summary": "call_rates_per_day",
+    "login_log_cleanup": "login_first_last",
+    "marks_extract": "account_marks",
+    "contact_report": "contact_report_rows",
+    "name_cleaning": "printed_names",
+    "accounts_per_person": "debtor_account_lists",
+    "delimited_feed_roundtrip": "feed_as_text",
+    "shared_phone_top": "hot_phones",
+    "contact_universe": "account_contacts",
+    "person_phone_list": "debtor_phone_rows",
+    "bot_multi_phone": "bot_rows_lowest_account",
+    "bot_multi_phone_all_accounts": "bot_rows_every_account",
+}
 
 
 def statements() -> dict[str, str]:
