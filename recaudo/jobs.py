@@ -257,3 +257,21 @@ def split_even_parts(spark: SparkSession, base_dir: str, n: int = DEFAULT_PARTS,
     order = [F.col("Cuenta_Next"), F.col("Dato_Contacto")]
     return exports.split_even(rows, n, order, path or work_dir(spark, "split_parts"),
                               ["Cuenta_Next", "Dato_Contacto"])
+
+
+# Streams ----------------------------------------------------------------------
+
+def call_results_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The call summary kept by the streaming job, fed with the calls table's files."""
+    from .streaming.calls import run_call_results_stream
+    folder = work_dir(spark, "call_stream")
+    return run_call_results_stream(spark, base_dir, f"{folder}/checkpoint", f"{folder}/summary",
+                                   glob="calls.parquet", max_files_per_trigger=1)
+
+
+def payment_stream_consolidation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ledger kept by the streaming job, fed with the four payment tables' files."""
+    from .streaming.payments import run_payment_stream
+    folder = work_dir(spark, "payment_stream")
+    sources = {t[0]: (base_dir, f"{t[0]}.parquet") for t in payments.PAYMENT_LAYOUTS}
+    return run_payment_stream(spark, sources, f"{folder}/checkpoint", f"{folder}/rows", max_files_per_trigger=1)

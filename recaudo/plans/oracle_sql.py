@@ -47,6 +47,8 @@ STATEMENTS: dict[str, str] = {
     "payments_per_account": "payment_totals_per_account",
     "call_effectiveness": "labelled_calls",
     "call_effectiveness_summary": "call_rates_per_day",
+    "call_results_stream": "call_rates_per_day",
+    "payment_stream_consolidation": "payment_ledger",
     "login_log_cleanup": "login_first_last",
     "marks_extract": "account_marks",
     "contact_report": "contact_report_rows",
