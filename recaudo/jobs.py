@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions.dates import stamp
-from .plans import bots, campaigns, contacts, feed, lines, operations, payments, snapshots, summaries
+from .plans import bots, campaigns, contacts, directory, feed, lines, operations, payments, retail, snapshots, summaries
 from .session import cut_lineage, work_dir
 from .sources import delimited, exports
 from .spec import CampaignSpec
@@ -275,3 +275,17 @@ def payment_stream_consolidation(spark: SparkSession, base_dir: str) -> DataFram
     folder = work_dir(spark, "payment_stream")
     sources = {t[0]: (base_dir, f"{t[0]}.parquet") for t in payments.PAYMENT_LAYOUTS}
     return run_payment_stream(spark, sources, f"{folder}/checkpoint", f"{folder}/rows", max_files_per_trigger=1)
+
+
+# Further lists -----------------------------------------------------------------
+
+def retail_ivr_campaign(spark: SparkSession, base_dir: str) -> DataFrame:
+    return retail.retail_ivr_campaign(_t(spark, base_dir, "retail"))
+
+
+def phone_directory(spark: SparkSession, base_dir: str) -> DataFrame:
+    return directory.phone_directory(_t(spark, base_dir, "portfolio"))
+
+
+def monthly_assignment(spark: SparkSession, base_dir: str, spec: CampaignSpec | None = None) -> DataFrame:
+    return snapshots.monthly_assignment(_t(spark, base_dir, "snapshots"), (spec or CampaignSpec()).as_of)

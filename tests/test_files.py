@@ -73,3 +73,36 @@ def test_write_by_class_one_pass(spark, scratch):
     assert folders == ["sheet=a", "sheet=b"]
     back = delimited.scan_delimited(spark, f"{scratch}/sheets/sheet=a")
     assert sorted(r["v"] for r in back.collect()) == ["1", "3"]
+
+
+def _write_delimited_file(path, header, rows, sep):
+    def cell(v):
+        if v is None:
+            return ""
+        if v == "" or any(ch in v for ch in (sep, '"', "\n")):
+            return '"' + v.replace('"', '""') + '"'
+        return v
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write(sep.join(header) + "\n")
+        for r in rows:
+            fh.write(sep.join(cell(v) for v in r) + "\n")
+
+
+def test_payment_folder_routing_matches_tables(spark, sf001, scratch):
+    tables = payments.read_payment_tables(spark, sf001)
+    root = f"{scratch}/deliveries"
+    for table, account, amount, date, _, tag in payments.PAYMENT_LAYOUTS:
+        by_file = {}
+        for r in tables[table].collect():
+            by_file.setdefault(r["source_file"], []).append((r[account], r[amount], r[date]))
+        sub = os.path.join(root, tag.lower())
+        os.makedirs(sub, exist_ok=True)
+        for name, rows in by_file.items():
+            sep = "\t" if name.lower().endswith(".txt") else ","
+            _write_delimited_file(os.path.join(sub, name), [account, amount, date], rows, sep)
+    # A made-up file of no known layout is ignored.
+    _write_delimited_file(os.path.join(root, "NOTAS_20260101.csv"), ["x"], [("1",)], ",")
+    got = payments.consolidate_payments(payments.read_payment_folder(spark, root))
+    expected = payments.consolidate_payments(tables)
+    ok, detail = same_multiset(rows_of(got), rows_of(expected))
+    assert ok, detail
