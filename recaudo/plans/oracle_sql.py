@@ -49,6 +49,12 @@ STATEMENTS: dict[str, str] = {
     "call_effectiveness_summary": "call_rates_per_day",
     "call_results_stream": "call_rates_per_day",
     "payment_stream_consolidation": "payment_ledger",
+    "ivr_campaign": "dialer_list",
+    "bot_single_phone": "single_phone_bot_list",
+    "retail_ivr_campaign": "retail_dialer_list",
+    "phone_directory": "account_phone_directory",
+    "monthly_assignment": "monthly_assignment_report",
+    "campaign_dashboard_all_channels": "channel_grid",
     "login_log_cleanup": "login_first_last",
     "marks_extract": "account_marks",
     "contact_report": "contact_report_rows",
