@@ -106,3 +106,14 @@ def test_payment_folder_routing_matches_tables(spark, sf001, scratch):
     expected = payments.consolidate_payments(tables)
     ok, detail = same_multiset(rows_of(got), rows_of(expected))
     assert ok, detail
+
+
+def test_marks_feed_space_separated(spark, scratch):
+    from recaudo.sources.feeds import read_marks_feed
+    path = f"{scratch}/marks.txt"
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write('CUENTA "CRM Origen" "Edad de Deuda" POTENCIAL_MARK PREPOTENCIAL_MARK WRITE_MARK TYPE_ID\n')
+        fh.write('0012 BSCS "120 DIAS" Y N N 81\n')
+        fh.write('0013  RR 30 1 0 "" 82\n')
+    rows = [tuple(r) for r in read_marks_feed(spark, path).collect()]
+    assert rows == [("0012", "BSCS", "120 DIAS", "Y", "N", "N", "81"), ("0013", None, "RR", "30", "1", "0", "")]
