@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +53,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return spark.sparkContext.getCheckpointDir() or configured
+    if spark.sparkContext.master.startswith("local"):
+        # A single-machine session: its own scratch folder is shared by all its tasks.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="recaudo-checkpoints-"))
+        return spark.sparkContext.getCheckpointDir()
     raise RuntimeError(
         "no shared checkpoint folder: set spark.checkpoint.dir (or call "
         "SparkContext.setCheckpointDir) to a folder every executor can reach"

@@ -19,7 +19,7 @@ def snapshot_rows(spark, rows):
     data = []
     for acct, day in rows:
         r = {c: None for c in SNAPSHOT_COLUMNS}
-        r.update(col_1="1", col_2=acct, col_3="BSCS", col_9="1000", col_57=f"{day}/1/2026")
+        r.update(col_1="1", col_2=acct, col_3="BSCS", col_9="1000", col_13="30", col_57=f"{day}/1/2026")
         data.append(tuple(r[c] for c in SNAPSHOT_COLUMNS))
     return spark.createDataFrame(data, ", ".join(f"{c} string" for c in SNAPSHOT_COLUMNS))
 
@@ -122,3 +122,40 @@ def test_shared_phone_groups_against_union_find(spark, sf001):
         for d in members:
             expected[d] = (min(members), len(members), phones.get(d, 0))
     assert got == expected
+
+
+def test_monthly_tenure_examples(spark):
+    from datetime import datetime
+    df = snapshot_rows(spark, [("A", 2), ("A", 3), ("A", 5), ("B", 1), ("B", 7), ("C", 7)])
+    out = {r["CUENTA_NEXT"]: r for r in snapshots.monthly_assignment(df, datetime(2026, 2, 1)).collect()}
+    a = out["A-"]
+    assert (a["DIAS ASIGNADA"], a["DIAS RETIRADA"], str(a["FECHA INGRESO"]), str(a["FECHA RETIRO"])) == (
+        3, 2, "2026-01-02", "2026-01-06")
+    assert [a[f"Dia_{d}"] for d in range(1, 8)] == ["", "Asignada", "Asignada", "", "Asignada", "Retirada", "Retirada"]
+    b = out["B-"]
+    assert (b["DIAS ASIGNADA"], b["DIAS RETIRADA"], b["FECHA RETIRO"]) == (2, 0, None)
+    assert out["C-"]["FILTRO REFERENCIA"] == "Sin Referencia"
+
+
+def test_retail_list_classes_and_benefit(spark):
+    from recaudo.plans.retail import retail_ivr_rows
+    from recaudo.tables import RETAIL_COLUMNS
+    # Made-up retail loans: arrears on the class edges, an excluded profile, a non-holder.
+    base = dict(Credito="TARJETA", Marca="M1", Franja="F1", Telefono2=None, HONORARIO_REAL="5000", tipo_pago=None,
+                PAGO_REAL="No ha pagado", ESTADO_INTERMEDIO_BOT="CONTACTO", ULTIMO_PERFIL_MES="Promesa")
+    rows = [dict(base, Identificacion="1", Llave="RT1", Nombre="Sr. Ana 2", Telefono1="3000000101", Dias_Mora="366"),
+            dict(base, Identificacion="2", Llave="RT2", Nombre="Luis", Telefono1="3000000102", Dias_Mora="363"),
+            dict(base, Identificacion="3", Llave="RT3", Nombre="Eva", Telefono1="3000000103", Dias_Mora="360",
+                 ULTIMO_PERFIL_MES="Reclamacion"),
+            dict(base, Identificacion="4", Llave="RT4", Nombre="Noel", Telefono1="3000000104", Dias_Mora="N/A",
+                 ESTADO_INTERMEDIO_BOT="USUARIO NO ES TITULAR"),
+            dict(base, Identificacion="5", Llave="RT5", Nombre="Ines", Telefono1="3000000101", Dias_Mora="10",
+                 HONORARIO_REAL="9000")]
+    df = spark.createDataFrame([tuple(r.get(c) for c in RETAIL_COLUMNS) for r in rows],
+                               ", ".join(f"{c} string" for c in RETAIL_COLUMNS))
+    got = {r["PHONE NUMBER"]: (r["VENDOR LEAD CODE"], r["Tipo de Cliente"], r["Beneficio"], r["NOMBRE"])
+           for r in retail_ivr_rows(df).collect()}
+    assert got == {"3000000101": ("5", "Honorarios", "Sin Descuento", "INES"),
+                   "3000000102": ("2", "Sin clasificar", "Sin Descuento", "LUIS")}
+    brigada = retail_ivr_rows(df.filter("Identificacion = '1'"), client_mode="Brigada").collect()
+    assert [(r["Beneficio"], r["NOMBRE"]) for r in brigada] == [("Con Descuento", "ANA")]
