@@ -62,3 +62,17 @@ def publish_stamped(rows: DataFrame, root: str, prefix: str, as_of: datetime, pa
 def publish_single_file(rows: DataFrame, path: str, sep: str = ";") -> str:
     """One header file (small reports such as the login log)."""
     return write_delimited(rows, path, parts=1, sep=sep)
+
+
+def publish_repaired_feed(repaired: DataFrame, root: str) -> tuple[str, str]:
+    """Accepted records as the repaired feed, rejected ones in a quarantine folder."""
+    base = root.rstrip("/")
+    columns = [c for c in repaired.columns if c != "accepted"]
+    good = write_delimited(repaired.filter(F.col("accepted")), f"{base}/repaired", columns=columns)
+    bad = write_delimited(repaired.filter(~F.col("accepted")), f"{base}/quarantine", columns=columns)
+    return good, bad
+
+
+def publish_payments(consolidated: DataFrame, root: str) -> str:
+    """Consolidated payments, one folder per source tag (``ARCHIVO=...``), in one pass."""
+    return write_by_class(consolidated, "ARCHIVO", f"{root.rstrip('/')}/Pagos")
