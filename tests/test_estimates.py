@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from recaudo.functions import money, phones
+from recaudo.functions import money
 from recaudo.plans import contacts, summaries
 from recaudo.tables import PHONE_SLOTS_MOBILE, read_table
 
