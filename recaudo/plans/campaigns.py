@@ -192,6 +192,21 @@ def ivr_campaign(portfolio: DataFrame, spec: CampaignSpec | None = None) -> Data
     return with_position(ivr_rows(portfolio, spec), order_out).select("pos", *IVR_COLUMNS)
 
 
+# Older dialer layout: three phone columns, the debtor as ``cc`` and the source as ``CRM Origen``.
+IVR_LEGACY_COLUMNS = ["Telefono 1", "Telefono 2", "Telefono 3", "**", "cc", "CRM Origen", "**2", "CUENTA", "MARCA",
+                      "FLP", "FECHA_ASIGNACION", "FECHA_CONTACTO", "MONTO_INICIAL", "DESCUENTO"]
+
+
+def ivr_legacy_layout(ivr: DataFrame) -> DataFrame:
+    """The automated-call list (with ``pos``) in the older 14-column dialer layout."""
+    blank = F.lit("")
+    return ivr.select(
+        "pos", F.col("PHONE NUMBER").alias("Telefono 1"), blank.alias("Telefono 2"), blank.alias("Telefono 3"),
+        blank.alias("**"), F.col("VENDOR LEAD CODE").alias("cc"), F.col("TITLE").alias("CRM Origen"),
+        blank.alias("**2"), F.col("SOURCE ID").alias("CUENTA"), F.col("FIRST NAME").alias("MARCA"),
+        F.col("LAST NAME").alias("FLP"), "FECHA_ASIGNACION", "FECHA_CONTACTO", "MONTO_INICIAL", "DESCUENTO")
+
+
 def campaign_preview(portfolio: DataFrame, n: int = 20, spec: CampaignSpec | None = None) -> DataFrame:
     """The first ``n`` rows of the SMS list in export order (Cuenta_Next, Dato_Contacto)."""
     rows = sms_contacts(portfolio, spec)

@@ -30,3 +30,26 @@ def test_no_python_udfs_anywhere(spark, sf001):
                  "consolidate_payments", "name_cleaning", "shared_phone_top"):
         plan = plan_of(getattr(jobs, name)(spark, sf001))
         assert "EvalPython" not in plan, name
+
+
+def test_hot_keys_combine_map_side(spark, sf001):
+    from recaudo.plans.campaigns import ivr_rows
+    from recaudo.tables import read_table
+    plan = plan_of(ivr_rows(read_table(spark, sf001, "portfolio")))
+    assert "partial_min_by" in plan
+    plan = plan_of(jobs.person_phone_list(spark, sf001))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+    plan = plan_of(jobs.daily_presence(spark, sf001))
+    assert "partial_bit_or" in plan
+
+
+def test_only_bounded_broadcasts(spark, sf001):
+    plan = plan_of(jobs.summary_accounts(spark, sf001))
+    assert "BroadcastExchange" in plan
+
+
+def test_legacy_dialer_layout(spark, sf001):
+    from recaudo.plans.campaigns import IVR_LEGACY_COLUMNS, ivr_legacy_layout
+    ivr = jobs.ivr_campaign(spark, sf001)
+    legacy = ivr_legacy_layout(ivr)
+    assert legacy.columns == ["pos"] + IVR_LEGACY_COLUMNS and legacy.count() == ivr.count()
