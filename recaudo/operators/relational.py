@@ -47,3 +47,14 @@ def union_positional(dfs: list[DataFrame]) -> DataFrame:
 
 def union_by_name(dfs: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), dfs)
+
+
+def attach_group_summary(df: DataFrame, summary: DataFrame, key: list[str]) -> DataFrame:
+    """Left-join a per-key aggregate back to its detail rows."""
+    return df.join(summary, key, "left")
+
+
+def rank_within(df: DataFrame, keys: list[str], order: list[Column], name: str = "rank") -> DataFrame:
+    """``row_number`` of each row within its key, in ``order`` (ties broken by ``order`` only)."""
+    from pyspark.sql import Window
+    return df.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))

@@ -38,20 +38,18 @@ def split_packed(packed: Column, k: int = 5, sep: str = ",") -> list[Column]:
     return [F.trim(F.get(parts, i)) for i in range(k)]
 
 
-def widen_sorted(values: Column, k: int, absent: Column | None = None) -> list[Column]:
-    """Elements 1..k of an array as columns; ``absent`` (NULL by default) past the end."""
-    out = []
-    for i in range(k):
-        v = F.get(values, i)
-        out.append(v if absent is None else F.coalesce(v, absent))
-    return out
-
-
-def chunk_slots(values: Column, size: int = 3, max_chunks: int = 3) -> Column:
-    """``array<struct<chunk, phones>>``: the array cut into rows of ``size`` elements."""
-    return F.transform(
-        F.sequence(F.lit(1), F.lit(max_chunks)),
-        lambda n: F.struct(n.alias("chunk"), F.slice(
-            F.concat(values, F.array_repeat(F.lit(None).cast("string"), size * max_chunks)),
-            (n - 1) * size + 1, size).alias("phones")),
-    )
+def project_layout(df: DataFrame, layout: list[tuple[str, "str | Column | None"]]) -> DataFrame:
+    """Select, order and rename columns into an output layout.
+
+    Each entry is (output name, source): a column name, a Column, or None for a blank
+    filler column ('').
+    """
+    cols = []
+    for name, source in layout:
+        if source is None:
+            cols.append(F.lit("").alias(name))
+        elif isinstance(source, str):
+            cols.append(F.col(f"`{source}`").alias(name))
+        else:
+            cols.append(source.alias(name))
+    return df.select(*cols)

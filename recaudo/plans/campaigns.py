@@ -42,6 +42,8 @@ def campaign_accounts(portfolio: DataFrame, spec: CampaignSpec | None = None) ->
     df = df.withColumn("pct", money.discount_pct(F.col("descuento")))
     df = df.withColumn("has_discount", F.col("pct").isNotNull())
     df = filter_discount(df, spec.discount_mode)
+    if spec.plan is not None:
+        df = df.filter(F.col("plan") == spec.plan)
     return filter_due_date(df, spec.due_date)
 
 

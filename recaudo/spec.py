@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 
 from .functions.email import DEFAULT_BRAND
@@ -23,7 +23,8 @@ class CampaignSpec:
     ``sources`` match ``origen`` exactly. ``lo``/``hi`` bound the pre-discount balance.
     ``discount_mode`` keeps accounts with (``Con Descuento``) or without (``Sin
     Descuento``) a discount, or all (None). ``due_date`` keeps one due date.
-    ``as_of`` is the send time printed on the list and in folder names.
+    ``as_of`` is the send time printed on the list and in folder names. ``plan`` keeps one
+    commercial plan (for example ``Equipo``) when given.
     """
 
     stages: tuple[str, ...] = tuple(STAGES)
@@ -37,7 +38,7 @@ class CampaignSpec:
     phone_class: str | None = None
     brand: str = DEFAULT_BRAND
     parts: int = 1
-    extra: dict = field(default_factory=dict)
+    plan: str | None = None
 
     def validated(self) -> "CampaignSpec":
         if not self.stages:
