@@ -55,6 +55,7 @@ STATEMENTS: dict[str, str] = {
     "phone_directory": "account_phone_directory",
     "monthly_assignment": "monthly_assignment_report",
     "campaign_dashboard_all_channels": "channel_grid",
+    "shared_phone_groups": "debtor_phone_components",
     "login_log_cleanup": "login_first_last",
     "marks_extract": "account_marks",
     "contact_report": "contact_report_rows",
