@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions.dates import stamp
-from .plans import bots, campaigns, contacts, directory, feed, lines, operations, payments, retail, snapshots, summaries
+from .plans import (bots, campaigns, contacts, directory, feed, lines, operations, payments, performance, retail,
+                    snapshots, summaries)
 from .session import cut_lineage, work_dir
 from .sources import delimited, exports
 from .spec import CampaignSpec
@@ -289,3 +290,12 @@ def phone_directory(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def monthly_assignment(spark: SparkSession, base_dir: str, spec: CampaignSpec | None = None) -> DataFrame:
     return snapshots.monthly_assignment(_t(spark, base_dir, "snapshots"), (spec or CampaignSpec()).as_of)
+
+
+def recovery_by_stage(spark: SparkSession, base_dir: str) -> DataFrame:
+    return performance.recovery_by_stage(_t(spark, base_dir, "portfolio"),
+                                         payments.payment_ledger(_payments(spark, base_dir)))
+
+
+def call_effectiveness_by_stage(spark: SparkSession, base_dir: str) -> DataFrame:
+    return performance.call_effectiveness_by_stage(_t(spark, base_dir, "portfolio"), _t(spark, base_dir, "calls"))

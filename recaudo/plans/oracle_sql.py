@@ -56,6 +56,8 @@ STATEMENTS: dict[str, str] = {
     "monthly_assignment": "monthly_assignment_report",
     "campaign_dashboard_all_channels": "channel_grid",
     "shared_phone_groups": "debtor_phone_components",
+    "recovery_by_stage": "recovery_per_stage",
+    "call_effectiveness_by_stage": "call_rates_per_stage",
     "login_log_cleanup": "login_first_last",
     "marks_extract": "account_marks",
     "contact_report": "contact_report_rows",
