@@ -4,7 +4,7 @@ sheet layout and the packed active-lines list."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import money
@@ -30,7 +30,7 @@ def stage_classification(assignment: DataFrame, snapshots: DataFrame) -> DataFra
     return classify(assignment, "assignment", False).unionByName(classify(snapshots, "snapshots", True))
 
 
-def sheet_of(stage, source) -> "F.Column":
+def sheet_of(stage: Column, source: Column) -> Column:
     """Upload sheet of a classified row; NULL stages reach no sheet."""
     return (F.when(stage == "Castigo", F.when(source == "ASCARD", "Castigo_ASCARD").otherwise("Castigo_multiorigen"))
             .when(stage.isNotNull(), "different"))

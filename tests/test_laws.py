@@ -73,3 +73,27 @@ def test_results_do_not_depend_on_partitioning(spark, sf001, name):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     ok, detail = same_multiset(a, b)
     assert ok, detail
+
+
+def test_lists_survive_an_empty_selection(spark, sf001):
+    from recaudo.plans import bots, campaigns, summaries
+    from recaudo.sources import exports
+    from recaudo.spec import CampaignSpec
+    portfolio = read_table(spark, sf001, "portfolio")
+    spec = CampaignSpec(stages=("no-such-stage",))
+    assert campaigns.email_campaign(portfolio, spec).count() == 0
+    assert bots.bot_multi_phone(portfolio, spec).count() == 0
+    grid = summaries.summary_accounts(portfolio, campaigns.sms_contacts(portfolio, spec)).collect()
+    assert len(grid) == 45 and all(r["accounts"] == 0 for r in grid)
+    empty = portfolio.limit(0).select("cuenta")
+    assert exports.even_parts(empty, 3, [F.col("cuenta")]).count() == 0
+
+
+def test_invalid_parameters_are_refused(spark, sf001):
+    from recaudo.plans import campaigns
+    from recaudo.spec import CampaignSpec
+    portfolio = read_table(spark, sf001, "portfolio")
+    for bad in (CampaignSpec(stages=()), CampaignSpec(sources=()), CampaignSpec(lo=10, hi=5),
+                CampaignSpec(discount_mode="Todo"), CampaignSpec(channel="SMS")):
+        with pytest.raises(ValueError):
+            campaigns.sms_campaign(portfolio, bad)
