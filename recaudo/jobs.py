@@ -89,8 +89,7 @@ def bot_campaign(spark: SparkSession, base_dir: str, spec: CampaignSpec | None =
     counts = []
     for layout in ("multi_phone", "single_phone"):
         back = delimited.scan_delimited(spark, f"{out}/{layout}")
-        counts.append(back.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(layout).alias("layout"), "rows",
-                                                                        F.lit(f"{out}/{layout}").alias("path")))
+        counts.append(back.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(layout).alias("layout"), "rows"))
     return counts[0].unionByName(counts[1])
 
 
