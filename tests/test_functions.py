@@ -33,6 +33,7 @@ def test_clean_account(spark):
 
 
 def test_clean_name_examples(spark):
+    # Made-up names with the honorifics, padding and stray characters of delivered files.
     raw = ["Sra. Ana  Paz", "Israel", "SR(A) JUAN  PEREZ ", "señor luis", "SR/SRA Maria", "*SR. Pedro#",
            "Pablo Sr.", None, "  ", "Ñandu Srta"]
     got = one(spark, raw, lambda c: clean_name(c))
@@ -103,6 +104,7 @@ def test_segment_and_client_type(spark):
 
 
 def test_email_rules(spark):
+    # Made-up addresses, including placeholder and mistyped ones.
     raw = ["A@Example.com ", "notiene@example.com", "abc", "x@gamil.com", "a@b.com,c@d.com", "sin segmento", None,
            "pendienteporcrearclaro@x.com"]
     addr = one(spark, raw, normalize_email)
@@ -114,6 +116,7 @@ def test_email_rules(spark):
 
 
 def test_scrub_email(spark):
+    # Made-up address slots with list numbering and placeholders.
     raw = ["1. Ana@X.com ", "NoTiene", "a#b&c@d.com;", None, "12.abc@x.com"]
     assert one(spark, raw, scrub_email) == ["ana@x.com", "0", "abc@d.com", None, "12.abc@x.com"]
 
