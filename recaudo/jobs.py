@@ -75,17 +75,20 @@ def bot_campaign(spark: SparkSession, base_dir: str, spec: CampaignSpec | None =
     """Both bot layouts from one read of the portfolio, written to ``BOT_<stamp>/<layout>``.
 
     The eligible portfolio rows are checkpointed once; both layouts are derived from
-    that copy. Returns the row count of each written layout, read back from the files.
+    that copy and written as range parts of their export order. Returns the row count
+    of each written layout, read back from the files.
     """
     spec = (spec or CampaignSpec()).validated()
     portfolio = _t(spark, base_dir, "portfolio")
     base = cut_lineage(campaigns.campaign_accounts(portfolio, spec).select(*portfolio.columns))
     out = f"{work_dir(spark, 'bots')}/BOT_{stamp(spec.as_of)}"
-    multi = bots.bot_multi_phone(base, spec)
-    single = bots.bot_single_phone(base, spec)
-    for layout, rows in (("multi_phone", multi), ("single_phone", single)):
-        delimited.write_delimited(rows, f"{out}/{layout}", parts=spec.parts, order=[F.col("pos")],
-                                  columns=[c for c in rows.columns if c != "pos"])
+    multi = bots.bot_multi_rows(base, spec)
+    single = bots.bot_single_rows(base, spec)
+    layouts = (("multi_phone", multi, bots.MULTI_ORDER, bots.MULTI_COLUMNS[1:]),
+               ("single_phone", single, bots.SINGLE_ORDER, bots.SINGLE_COLUMNS))
+    for layout, rows, order, columns in layouts:
+        delimited.write_delimited(rows, f"{out}/{layout}", parts=spec.parts, order=[F.col(c) for c in order],
+                                  columns=columns)
     counts = []
     for layout in ("multi_phone", "single_phone"):
         back = delimited.scan_delimited(spark, f"{out}/{layout}")

@@ -87,17 +87,24 @@ def _multi_rows(attrs: DataFrame, slots: DataFrame, join_key: list[str]) -> Data
     )
 
 
-def bot_multi_phone(portfolio: DataFrame, spec: CampaignSpec | None = None) -> DataFrame:
-    """Up to nine phones per debtor in rows of three, for each debtor's lowest eligible account."""
+MULTI_ORDER = ["identificacion", "phone_number", "phone_number_2", "phone_number_3"]
+
+
+def bot_multi_rows(portfolio: DataFrame, spec: CampaignSpec | None = None) -> DataFrame:
+    """Rows of the multi-phone bot list (without ``pos``) for each debtor's lowest eligible account."""
     spec = (spec or CampaignSpec()).validated()
     rows = _eligible(portfolio, spec)
     lowest = rows.groupBy("identificacion").agg(F.min("cuenta_c").alias("cuenta_c"))
     chosen = rows.join(lowest, ["identificacion", "cuenta_c"], "left_semi")
     slots = _first_k(_valid_phones(chosen, ["identificacion", "cuenta_c"], spec), ["identificacion", "cuenta_c"], 9)
     attrs = _best_row(chosen, ["identificacion", "cuenta_c"])
-    out = _multi_rows(attrs, slots, ["identificacion", "cuenta_c"])
-    order = [F.col(c) for c in ("identificacion", "phone_number", "phone_number_2", "phone_number_3")]
-    return with_position(out, order).select(*MULTI_COLUMNS)
+    return _multi_rows(attrs, slots, ["identificacion", "cuenta_c"])
+
+
+def bot_multi_phone(portfolio: DataFrame, spec: CampaignSpec | None = None) -> DataFrame:
+    """Up to nine phones per debtor in rows of three, for each debtor's lowest eligible account."""
+    out = bot_multi_rows(portfolio, spec)
+    return with_position(out, [F.col(c) for c in MULTI_ORDER]).select(*MULTI_COLUMNS)
 
 
 def bot_multi_phone_all_accounts(portfolio: DataFrame, spec: CampaignSpec | None = None) -> DataFrame:
@@ -158,7 +165,10 @@ def bot_single_rows(portfolio: DataFrame, spec: CampaignSpec | None = None) -> D
     return shaped
 
 
+SINGLE_ORDER = ["IDENTIFICACION", "cuenta", "CELULAR"]
+
+
 def bot_single_phone(portfolio: DataFrame, spec: CampaignSpec | None = None) -> DataFrame:
     """The single-phone bot list ordered by debtor, account and phone, with ``pos``."""
-    order_out: list[Column] = [F.col("IDENTIFICACION"), F.col("cuenta"), F.col("CELULAR")]
+    order_out: list[Column] = [F.col(c) for c in SINGLE_ORDER]
     return with_position(bot_single_rows(portfolio, spec), order_out).select("pos", *SINGLE_COLUMNS)
