@@ -90,9 +90,9 @@ def campaign_dashboard_all_channels(portfolio: DataFrame, spec: CampaignSpec | N
     cells = rows.groupBy("channel", "stage", "source").agg(
         F.count_distinct("account").alias("accounts"), F.count(F.lit(1)).alias("contacts"))
     spark = portfolio.sparkSession
-    channels = spark.createDataFrame([(c,) for c in ("SMS", "EMAIL", "IVR", "BOT")], "channel string")
-    grid = F.broadcast(channels.crossJoin(stage_source_grid(spark)))
-    joined = grid.join(cells, ["channel", "stage", "source"], "left")
+    grid = spark.createDataFrame([(c, s, o) for c in ("SMS", "EMAIL", "IVR", "BOT") for s in STAGES for o in SOURCES],
+                                 "channel string, stage string, source string")
+    joined = F.broadcast(grid).join(cells, ["channel", "stage", "source"], "left")
     return joined.select("channel", "stage", "source",
                          F.coalesce(F.col("accounts"), F.lit(0)).cast("long").alias("accounts"),
                          F.coalesce(F.col("contacts"), F.lit(0)).cast("long").alias("contacts"))
