@@ -213,8 +213,8 @@ def payment_file_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 def payment_ledger_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Upserts every delivered file into a fresh ledger and returns the ledger."""
     ledger_dir = work_dir(spark, "payment_ledger")
-    payments.upsert_ledger(_payments(spark, base_dir), f"{ledger_dir}/detail", f"{ledger_dir}/rejects")
-    return payments.read_ledger(spark, f"{ledger_dir}/detail")
+    payments.upsert_ledger(_payments(spark, base_dir), ledger_dir)
+    return payments.read_ledger(spark, ledger_dir)
 
 
 def payments_per_account(spark: SparkSession, base_dir: str) -> DataFrame:

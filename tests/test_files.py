@@ -52,8 +52,9 @@ def test_count_lines_utf8_and_latin1(spark, scratch):
 def test_ledger_upsert_is_idempotent(spark, sf001, scratch):
     rows = payments.consolidate_payments(payments.read_payment_tables(spark, sf001))
     ledger_dir = f"{scratch}/ledger"
-    payments.upsert_ledger(rows, ledger_dir, f"{scratch}/rejects")
+    payments.upsert_ledger(rows, ledger_dir)
     first = rows_of(payments.read_ledger(spark, ledger_dir))
+    rejected = payments.read_rejects(spark, ledger_dir).agg(F.sum("n")).first()[0]
     payments.upsert_ledger(rows.filter(F.col("ARCHIVO") == "RR"), ledger_dir)
     again = rows_of(payments.read_ledger(spark, ledger_dir))
     ok, detail = same_multiset(first, again)
@@ -61,9 +62,8 @@ def test_ledger_upsert_is_idempotent(spark, sf001, scratch):
     direct = rows_of(payments.payment_ledger(rows))
     ok, detail = same_multiset(first, direct)
     assert ok, detail
-    rejects = spark.read.parquet(f"{scratch}/rejects")
-    assert rejects.filter(F.col("reason").isNull()).count() == 0
-    assert rejects.count() + rows.filter(payments.reject_reason().isNull()).count() == rows.count()
+    assert payments.read_rejects(spark, ledger_dir).agg(F.sum("n")).first()[0] == rejected
+    assert rejected == payments.payment_rejects(rows).count() > 0
 
 
 def test_write_by_class_one_pass(spark, scratch):
