@@ -28,46 +28,57 @@ def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 # Campaign lists ---------------------------------------------------------------
 
 def sms_campaign(spark: SparkSession, base_dir: str) -> DataFrame:
+    """SMS send list with default parameters: one row per account and valid mobile, with messages."""
     return campaigns.sms_campaign(_t(spark, base_dir, "portfolio"))
 
 
 def sms_campaign_filters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The portfolio rows every channel may contact, with reference, balance and discount."""
     return campaigns.sms_campaign_filters(_t(spark, base_dir, "portfolio"))
 
 
 def email_campaign(spark: SparkSession, base_dir: str) -> DataFrame:
+    """E-mail send list: one row per account and cleaned address, in export order."""
     return campaigns.email_campaign(_t(spark, base_dir, "portfolio"))
 
 
 def ivr_campaign(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Automated-call list: one row per valid phone across accounts, in dialer order."""
     return campaigns.ivr_campaign(_t(spark, base_dir, "portfolio"))
 
 
 def campaign_preview(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first rows of the SMS list in export order."""
     return campaigns.campaign_preview(_t(spark, base_dir, "portfolio"))
 
 
 def new_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Portfolio rows whose account is in no earlier campaign file."""
     return campaigns.new_accounts(_t(spark, base_dir, "portfolio"), _t(spark, base_dir, "portfolio_history"))
 
 
 def new_accounts_sms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """SMS list of the newly assigned accounts only."""
     return campaigns.new_accounts_sms(_t(spark, base_dir, "portfolio"), _t(spark, base_dir, "portfolio_history"))
 
 
 def bot_multi_phone(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Voice-bot rows of three phones for each debtor's lowest eligible account."""
     return bots.bot_multi_phone(_t(spark, base_dir, "portfolio"))
 
 
 def bot_multi_phone_all_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Voice-bot rows of three phones for every eligible account."""
     return bots.bot_multi_phone_all_accounts(_t(spark, base_dir, "portfolio"))
 
 
 def bot_single_phone(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Single-phone voice-bot list: one row per eligible account and phone."""
     return bots.bot_single_phone(_t(spark, base_dir, "portfolio"))
 
 
 def person_phone_list(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every eligible account with its debtor's first six phones."""
     return bots.person_phone_list(_t(spark, base_dir, "portfolio"))
 
 
@@ -99,100 +110,123 @@ def bot_campaign(spark: SparkSession, base_dir: str, spec: CampaignSpec | None =
 # Contacts ---------------------------------------------------------------------
 
 def top_three_phones(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each account's three lowest valid mobiles as columns."""
     return contacts.top_three_phones(_t(spark, base_dir, "portfolio"))
 
 
 def contact_universe(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every usable phone and address once per account, typed."""
     return contacts.contact_universe(_t(spark, base_dir, "portfolio"))
 
 
 def shared_phone_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of debtors linked through shared phones."""
     return contacts.shared_phone_groups(_t(spark, base_dir, "portfolio"))
 
 
 def shared_phone_top(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The phones shared by the most debtors."""
     return contacts.shared_phone_top(_t(spark, base_dir, "portfolio"), _t(spark, base_dir, "retail"))
 
 
 def approx_distinct_contacts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct valid mobiles per stage and source."""
     return contacts.approx_distinct_contacts(_t(spark, base_dir, "portfolio"))
 
 
 # Summaries --------------------------------------------------------------------
 
 def summary_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct SMS-list accounts per stage x source cell, plus the total."""
     return summaries.summary_accounts(_t(spark, base_dir, "portfolio"))
 
 
 def summary_debt(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pre-discount debt per stage x source cell, each account once, plus the total."""
     return summaries.summary_debt(_t(spark, base_dir, "portfolio"))
 
 
 def summary_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """SMS-list rows per stage and source with subtotals and total."""
     return summaries.summary_records(_t(spark, base_dir, "portfolio"))
 
 
 def campaign_dashboard_all_channels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accounts and contacts per channel, stage and source."""
     return summaries.campaign_dashboard_all_channels(_t(spark, base_dir, "portfolio"))
 
 
 def debt_band_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows, accounts and debt per source and debt band."""
     return summaries.debt_band_distribution(_t(spark, base_dir, "portfolio"))
 
 
 def approx_balance_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate balance median, p90 and p99 per source."""
     return summaries.approx_balance_quantiles(_t(spark, base_dir, "portfolio"))
 
 
 # Creditor feed ----------------------------------------------------------------
 
 def stage_classification(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stage and refined stage of every feed and snapshot row."""
     return feed.stage_classification(_t(spark, base_dir, "assignment"), _t(spark, base_dir, "snapshots"))
 
 
 def assignment_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The classified creditor feed with its upload sheet."""
     return feed.assignment_load(_t(spark, base_dir, "assignment"))
 
 
 def repair_shifted_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The feed with shifted records repaired and an accepted flag."""
     return feed.repair_shifted_rows(_t(spark, base_dir, "assignment"))
 
 
 def upload_sheet(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 51-column upload sheet of the accepted repaired feed."""
     return feed.upload_sheet(feed.repair_shifted_rows(_t(spark, base_dir, "assignment")))
 
 
 def split_packed_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The packed active-lines list and its five pieces."""
     return feed.split_packed_lines(_t(spark, base_dir, "assignment"))
 
 
 def valid_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid phone lines of the feed, one row per account and line."""
     return lines.valid_lines(_t(spark, base_dir, "assignment"))
 
 
 def repaired_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Short landlines of the feed rebuilt to ten digits."""
     return lines.repaired_lines(_t(spark, base_dir, "assignment"))
 
 
 def line_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid and repaired lines from one pass, tagged by branch."""
     return lines.line_validation(_t(spark, base_dir, "assignment"))
 
 
 def delimited_feed_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The feed written as ';' text and read back losslessly."""
     return exports.roundtrip_delimited(_t(spark, base_dir, "assignment"), work_dir(spark, "feed_roundtrip"))
 
 
 # Snapshots --------------------------------------------------------------------
 
 def daily_presence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per account of the latest month, its state on each day."""
     return snapshots.daily_presence(_t(spark, base_dir, "snapshots"))
 
 
 def daily_assigned_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Assigned accounts and debt per day, source and refined stage."""
     return snapshots.daily_assigned_counts(_t(spark, base_dir, "snapshots"))
 
 
 def snapshot_day_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per account and snapshot day, with copy counts."""
     return snapshots.snapshot_day_table(_t(spark, base_dir, "snapshots"))
 
 
@@ -203,10 +237,12 @@ def _payments(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def consolidate_payments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payment rows of the four layouts in one table."""
     return _payments(spark, base_dir)
 
 
 def payment_file_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows, unusable rows, total and date span per payment file."""
     return payments.payment_file_totals(_payments(spark, base_dir))
 
 
@@ -218,36 +254,44 @@ def payment_ledger_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def payments_per_account(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ledger payments, total and date span per source and account."""
     return payments.payments_per_account(payments.payment_ledger(_payments(spark, base_dir)))
 
 
 # Operations -------------------------------------------------------------------
 
 def call_effectiveness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Calls of the four products labelled effective or not."""
     return operations.call_effectiveness(_t(spark, base_dir, "calls"))
 
 
 def call_effectiveness_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Calls, effective calls and rate per product and day."""
     return operations.call_effectiveness_summary(_t(spark, base_dir, "calls"))
 
 
 def login_log_cleanup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Agent logins reduced to first entry and last exit."""
     return operations.login_log_cleanup(_t(spark, base_dir, "logins"))
 
 
 def marks_extract(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The account marks feed's seven columns."""
     return operations.marks_extract(_t(spark, base_dir, "marks"))
 
 
 def contact_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Debtor, cleaned name, scrubbed e-mails and stage per portfolio row."""
     return operations.contact_report(_t(spark, base_dir, "portfolio"))
 
 
 def name_cleaning(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Printed names of portfolio and retail debtors."""
     return operations.name_cleaning(_t(spark, base_dir, "portfolio"), _t(spark, base_dir, "retail"))
 
 
 def accounts_per_person(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each debtor's accounts in the chosen stages as one sorted text."""
     return operations.accounts_per_person(_t(spark, base_dir, "portfolio"))
 
 
@@ -283,21 +327,26 @@ def payment_stream_consolidation(spark: SparkSession, base_dir: str) -> DataFram
 # Further lists -----------------------------------------------------------------
 
 def retail_ivr_campaign(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Automated-call list of the retail portfolio."""
     return retail.retail_ivr_campaign(_t(spark, base_dir, "retail"))
 
 
 def phone_directory(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per account its phones in 13 slots and a reachability profile."""
     return directory.phone_directory(_t(spark, base_dir, "portfolio"))
 
 
 def monthly_assignment(spark: SparkSession, base_dir: str, spec: CampaignSpec | None = None) -> DataFrame:
+    """The latest month's assignment report per account."""
     return snapshots.monthly_assignment(_t(spark, base_dir, "snapshots"), (spec or CampaignSpec()).as_of)
 
 
 def recovery_by_stage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payments recovered per stage and source against assigned debt."""
     return performance.recovery_by_stage(_t(spark, base_dir, "portfolio"),
                                          payments.payment_ledger(_payments(spark, base_dir)))
 
 
 def call_effectiveness_by_stage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Call effectiveness per stage and source of the called account."""
     return performance.call_effectiveness_by_stage(_t(spark, base_dir, "portfolio"), _t(spark, base_dir, "calls"))
