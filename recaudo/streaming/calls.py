@@ -30,10 +30,10 @@ def call_rows_stream(spark: SparkSession, source: str, glob: str | None = None,
 def effectiveness_stream(calls: DataFrame, late_horizon: str | None = None) -> DataFrame:
     """Streaming (title, dia) -> calls, effective from a stream of call rows."""
     rows = calls.filter(F.col("title").isin(*CALL_PRODUCTS)).select(
-        "call_id", "title", "fecha_llamada", F.to_date("fecha_llamada").alias("dia"),
-        (effectiveness(F.col("status")) == EFFECTIVE).alias("ok"))
+        "call_id", "title", F.col("fecha_llamada").cast("timestamp").alias("event_time"),
+        F.to_date("fecha_llamada").alias("dia"), (effectiveness(F.col("status")) == EFFECTIVE).alias("ok"))
     if late_horizon:
-        rows = rows.withWatermark("fecha_llamada", late_horizon).dropDuplicatesWithinWatermark(["call_id"])
+        rows = rows.withWatermark("event_time", late_horizon).dropDuplicatesWithinWatermark(["call_id"])
     else:
         rows = rows.dropDuplicates(["call_id"])
     return rows.groupBy("title", "dia").agg(

@@ -47,3 +47,14 @@ def test_payment_stream_restart_and_redelivery(spark, sf001, scratch):
     expected = payments.payment_ledger(payments.consolidate_payments(landed))
     ok, detail = same_multiset(rows_of(got), rows_of(expected))
     assert ok, detail
+
+
+def test_call_stream_with_a_late_horizon(spark, sf001, scratch):
+    calls = read_table(spark, sf001, "calls")
+    landing = f"{scratch}/landing"
+    calls.write.mode("append").parquet(landing)
+    # A horizon longer than the month: no row is late enough to be ignored.
+    got = run_call_results_stream(spark, landing, f"{scratch}/ckpt", f"{scratch}/summary", late_horizon="40 days")
+    expected = operations.call_effectiveness_summary(calls)
+    ok, detail = same_multiset(rows_of(got), rows_of(expected.select(*got.columns)))
+    assert ok, detail
