@@ -58,3 +58,25 @@ def test_call_stream_with_a_late_horizon(spark, sf001, scratch):
     expected = operations.call_effectiveness_summary(calls)
     ok, detail = same_multiset(rows_of(got), rows_of(expected.select(*got.columns)))
     assert ok, detail
+
+
+def test_snapshot_stream_absorbs_resent_files(spark, sf001, scratch):
+    from recaudo.plans.snapshots import snapshot_day_table
+    from recaudo.sources.delimited import write_delimited
+    from recaudo.streaming.snapshots import run_snapshot_stream
+    snaps = read_table(spark, sf001, "snapshots")
+    landing = f"{scratch}/landing"
+    first = snaps.filter(F.col("col_57").startswith("1"))
+    write_delimited(first, f"{landing}/wave1", parts=2)
+    run_snapshot_stream(spark, landing + "/*", f"{scratch}/ckpt", f"{scratch}/rows")
+    rest = snaps.filter(~F.col("col_57").startswith("1"))
+    write_delimited(rest, f"{landing}/wave2", parts=2)
+    # A re-sent copy of part of the first wave, delivered under new file names.
+    resent = first.filter(F.col("col_2").endswith("1"))
+    write_delimited(resent, f"{landing}/wave3", parts=1)
+    got = run_snapshot_stream(spark, landing + "/*", f"{scratch}/ckpt", f"{scratch}/rows")
+    expected = snapshot_day_table(snaps.unionByName(resent))
+    ok, detail = same_multiset(rows_of(got), rows_of(expected))
+    assert ok, detail
+    again = run_snapshot_stream(spark, landing + "/*", f"{scratch}/ckpt", f"{scratch}/rows")
+    assert same_multiset(rows_of(again), rows_of(got))[0]
