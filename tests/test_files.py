@@ -14,11 +14,11 @@ from helpers import rows_of, same_multiset
 
 def test_feed_roundtrip_keeps_every_value(spark, odd, scratch):
     feed = read_table(spark, odd, "assignment")
-    # Made-up hard values: separators, quotes, line breaks, padding, empty text.
-    tricky = feed.limit(1).select(
-        *[F.lit(v).alias(c) if c in ("col_17", "col_14", "col_20", "col_30") else F.col(c)
-          for c, v in zip(FEED_COLUMNS, ["x"] * 56)]).withColumn("col_17", F.lit('CL 1; "A"\nB')) \
-        .withColumn("col_14", F.lit("  PEÑA  ")).withColumn("col_20", F.lit("")).withColumn("col_30", F.lit(None))
+    # Made-up hard values: separators, quotes, line breaks, padding, empty text, leading zeros.
+    values = {c: f"v{n}" for n, c in enumerate(FEED_COLUMNS, start=1)}
+    values.update(col_1="000123", col_17='CL 1; "A"\nB', col_14="  PEÑA  ", col_20="", col_30=None)
+    tricky = spark.createDataFrame([tuple(values[c] for c in FEED_COLUMNS)],
+                                   ", ".join(f"{c} string" for c in FEED_COLUMNS))
     data = feed.unionByName(tricky)
     back = exports.roundtrip_delimited(data, f"{scratch}/feed")
     ok, detail = same_multiset(rows_of(back), rows_of(data))
