@@ -21,8 +21,9 @@ def skewed(spark):
     import os
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     portfolio = read_table(spark, base, "portfolio")
-    # Made-up hot debtor: half as many extra accounts again, all on one debtor and one phone.
-    extra = portfolio.limit(800).withColumn("identificacion", F.lit("860000017")) \
+    # Made-up hot debtor: a copy of every account moved onto one debtor and one phone,
+    # so that debtor holds half of all rows.
+    extra = portfolio.withColumn("identificacion", F.lit("860000017")) \
         .withColumn("cuenta", F.concat(F.lit("9"), F.col("cuenta"))).withColumn("celular1", F.lit("3000000099"))
     return portfolio.unionByName(extra)
 
