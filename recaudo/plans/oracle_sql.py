@@ -58,6 +58,7 @@ STATEMENTS: dict[str, str] = {
     "shared_phone_groups": "debtor_phone_components",
     "recovery_by_stage": "recovery_per_stage",
     "call_effectiveness_by_stage": "call_rates_per_stage",
+    "snapshot_stream_consolidation": "snapshot_days",
     "login_log_cleanup": "login_first_last",
     "marks_extract": "account_marks",
     "contact_report": "contact_report_rows",
