@@ -143,9 +143,8 @@ def bot_single_rows(portfolio: DataFrame, spec: CampaignSpec | None = None) -> D
     keep = ["cuenta_c", "DEUDA_REAL", *_ROW_COLUMNS, "balance", "pct"]
     contacts = unpivot_contacts(rows, BOT_SLOTS, keep, value_name="phone", value=F.trim)
     contacts = contacts.filter(phones.phone_class_filter(F.col("phone"), spec.phone_class))
-    rest = [c for c in _ROW_COLUMNS]
-    order = [desc_numeric(F.col("DEUDA_REAL"))] + [F.col(c) for c in rest]
-    best = dedup_by_key(contacts, ["cuenta_c", "phone"], order, rest + ["DEUDA_REAL", "balance", "pct"])
+    order = [desc_numeric(F.col("DEUDA_REAL"))] + [F.col(c) for c in _ROW_COLUMNS]
+    best = dedup_by_key(contacts, ["cuenta_c", "phone"], order, _ROW_COLUMNS + ["DEUDA_REAL", "balance", "pct"])
     blank = F.lit("")
     shaped = best.select(
         F.col("marca").alias("NOMBRE CAMPANA"),
