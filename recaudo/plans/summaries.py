@@ -16,7 +16,8 @@ from ..functions.stages import SOURCES, STAGES
 from ..functions.text import clean_account
 from ..spec import CampaignSpec
 from .bots import bot_single_rows
-from .campaigns import email_contacts, ivr_rows, sms_contacts
+from ..session import cut_lineage
+from .campaigns import campaign_accounts, email_contacts, ivr_rows, sms_contacts
 
 TOTAL = "Total"
 
@@ -72,8 +73,14 @@ def summary_records(portfolio: DataFrame, campaign: DataFrame | None = None,
 
 
 def campaign_dashboard_all_channels(portfolio: DataFrame, spec: CampaignSpec | None = None) -> DataFrame:
-    """Distinct accounts and contact rows per channel on the stage x source grid."""
+    """Distinct accounts and contact rows per channel on the stage x source grid.
+
+    The eligible portfolio rows are materialised once in the shared checkpoint folder
+    and the four channel lists are built from that copy, so the portfolio is scanned
+    once rather than once per channel.
+    """
     spec = (spec or CampaignSpec()).validated()
+    portfolio = cut_lineage(campaign_accounts(portfolio, spec).select(*portfolio.columns))
     sms = sms_contacts(portfolio, spec).select(
         F.lit("SMS").alias("channel"), F.col("Cuenta_Next").alias("account"),
         F.col("Edad_Mora").alias("stage"), F.col("CRM").alias("source"))
