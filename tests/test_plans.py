@@ -53,3 +53,10 @@ def test_legacy_dialer_layout(spark, sf001):
     ivr = jobs.ivr_campaign(spark, sf001)
     legacy = ivr_legacy_layout(ivr)
     assert legacy.columns == ["pos"] + IVR_LEGACY_COLUMNS and legacy.count() == ivr.count()
+
+
+def test_no_cartesian_products(spark, sf001):
+    for name in ("daily_presence", "monthly_assignment", "split_even_parts", "campaign_dashboard_all_channels",
+                 "summary_accounts", "shared_phone_groups", "recovery_by_stage"):
+        plan = plan_of(getattr(jobs, name)(spark, sf001))
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, name
