@@ -8,6 +8,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Work folders made by this process; only these are ever removed.
+_made: list[str] = []
+
 
 def build_session(
     master: str | None = None,
@@ -65,7 +68,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, under the shared checkpoint folder."""
     root = checkpoint_root(spark).rstrip("/")
-    return f"{root}/work/{name}-{uuid.uuid4().hex[:12]}"
+    _made.append(f"{root}/work/{name}-{uuid.uuid4().hex[:12]}")
+    return _made[-1]
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -78,10 +82,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that Python file APIs can open a local path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run wrote under its own ``work_dir``."""
+    if not any(path.startswith(made) for made in _made):
+        raise ValueError(f"not a work folder of this run: {path}")
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
+def clear_work(spark: SparkSession) -> None:
+    """Delete every work folder this process made, once their results have been stored."""
+    while _made:
+        remove_folder(spark, _made[-1])
+        _made.pop()
