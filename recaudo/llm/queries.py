@@ -8,10 +8,35 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..jobs import read_table
-from . import simhash
+from ..tables import read_table
+from . import mixing, packing, passages, quality, simhash, toxicity
+
+
+def repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents without the lines that repeat a passage of an earlier one."""
+    return passages.drop_repeated_lines(read_table(spark, base_dir, "documents"), removed="removed_lines")
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A toxicity score for every document, learnt from four fifths of the labels."""
+    return toxicity.toxicity_scores(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
 
 
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """SimHash groups of all documents: three-word shingles, at most two differing bits."""
     return simhash.near_duplicate_groups(read_table(spark, base_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The words that the mix by source weights takes of every document."""
+    return mixing.mixed_counts(read_table(spark, base_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The training sequence and the place in it of every document or piece of one."""
+    return packing.pack_documents(read_table(spark, base_dir, "documents"))
+
+
+def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts of every document for the quality rules, and whether it passes them."""
+    return quality.quality_report(read_table(spark, base_dir, "documents"))
