@@ -49,7 +49,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (5, 2, 1), sha
 
 
 def planned(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, epochs: int = 2,
-            seed: int = 0, range_rows: int = 50_000) -> tuple[DataFrame, dict[str, str]]:
+            seed: int = 0, range_rows: int = 10_000) -> tuple[DataFrame, dict[str, str]]:
     """``docs`` with the columns size, source_size, target and taken, and their names there.
 
     ``range_rows`` is the mean number of documents in a key range; ranges are the unit that

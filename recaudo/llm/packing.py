@@ -90,17 +90,19 @@ def pack_documents(docs: DataFrame, capacity: int = 2048, per_source: int = 4, s
     length = F.least(F.col("words") - F.col("first_word"), F.lit(capacity)).cast("int")
     pieces = rows.withColumn("first_word", start).withColumn("n_words", length).drop("words")
     # A random shard also spreads repeated rows, which a hash of the row would gather.
-    dealt = pieces.filter("n_words > 0").withColumn("shard", F.floor(F.rand(7) * shards))
+    dealt = pieces.withColumn("shard", F.floor(F.rand(7) * shards))
 
     def run(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values(["n_words", "id", "text_hash", "first_word"], ascending=[False, True, True, True])
+        frame, empty = frame[frame["n_words"] > 0], frame[frame["n_words"] == 0]
         known = frame["id"].where(frame["id"] != NO_ID, -1 - frame.index.to_series() + NO_ID // 2)
         texts = _bits(frame["text_hash"])
-        same = [a | b for a, b in zip(texts, _bits(known, max(texts).bit_length()))]
+        same = [a | b for a, b in zip(texts, _bits(known, max(texts, default=0).bit_length()))]
         bins, offsets = best_fit(frame["n_words"].tolist(), _bits(frame["key"]), same, capacity, per_source)
-        return frame.assign(bin_id=[(key[0] << 32) + b for b in bins], bin_offset=offsets)[[c.split()[0] for c in schema]]
+        placed = frame.assign(bin_id=[(key[0] << 32) + b for b in bins], bin_offset=offsets)
+        return pd.concat([placed, empty.assign(bin_id=-1, bin_offset=-1)])[[c.split()[0] for c in schema]]
 
     schema = ["id long", "text_hash long", "source string", "first_word long", "n_words int", "bin_id long", "bin_offset int"]
     packed = dealt.groupBy("shard").applyInPandas(run, ", ".join(schema))
-    empty = pieces.filter("n_words = 0").drop("key").withColumns({"bin_id": F.lit(None).cast("long"), "bin_offset": F.lit(None).cast("int")})
-    return packed.unionByName(empty).select(F.when(F.col("id") != NO_ID, F.col("id")).alias("doc_id"), *[c.split()[0] for c in schema[1:]])
+    return packed.select(F.when(F.col("id") != NO_ID, F.col("id")).alias("doc_id"), "text_hash", "source", "first_word", "n_words",
+                         *[F.when(F.col(c) >= 0, F.col(c)).alias(c) for c in ("bin_id", "bin_offset")])

@@ -6,10 +6,14 @@ folder of files.
 
 from __future__ import annotations
 
+import os
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
+from ..session import work_dir
 from ..tables import read_table
-from . import mixing, packing, passages, quality, simhash, toxicity
+from . import embeddings, licenses, mixing, packing, passages, pseudonyms, quality, simhash, tokens, toxicity
 
 
 def repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -22,11 +26,43 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return toxicity.toxicity_scores(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
 
 
+def near_duplicate_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Links and groups of all embeddings with a cosine of at least 0.9."""
+    return embeddings.near_duplicate_vectors(read_table(spark, base_dir, "embeddings"))
+
+
+def pseudonymised_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents with pseudonyms for personal data.
+
+    The key is the session's ``spark.recaudo.pseudonym.secret``. Without one a random key is
+    drawn, and pseudonyms then differ from run to run.
+    """
+    key = spark.conf.get("spark.recaudo.pseudonym.secret", None) or secrets.token_hex(32)
+    return pseudonyms.pseudonymise(read_table(spark, base_dir, "documents"), key.encode()[:64], count="replaced")
+
+
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """SimHash groups of all documents: three-word shingles, at most two differing bits."""
     return simhash.near_duplicate_groups(read_table(spark, base_dir, "documents"))
 
 
+def token_index(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Writes all documents as token files and tells from these where each one lies.
+
+    ``tokenizer_dir`` holds ``word_bpe_49k.json``; the default is ``TOKENIZER_DIR``.
+    """
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        tokenizer = file.read()
+    folder = work_dir(spark, "token-files")
+    tokens.write_tokens(read_table(spark, base_dir, "documents"), tokenizer, folder)
+    return tokens.token_index(spark, folder)
+
+
+def license_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The licences that every document names or whose notices it holds."""
+    return licenses.scan_licenses(read_table(spark, base_dir, "documents"))
+
+
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """The words that the mix by source weights takes of every document."""
     return mixing.mixed_counts(read_table(spark, base_dir, "documents"))

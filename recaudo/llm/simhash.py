@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from ..operators.graph import connected_components
 from ..session import work_dir
 from .rows import id_key, keep_once, text_key
+from .unions import merge_links
 
 BITS = 64
 SEED = 42
@@ -115,17 +116,6 @@ def _compared(values: np.ndarray, nodes: np.ndarray, distance: int) -> tuple[np.
     return i[near], j[near]
 
 
-def merge_links(root: np.ndarray, i: np.ndarray, j: np.ndarray) -> None:
-    """Join the sets of ``i`` and ``j`` in ``root``, which names the least member of each."""
-    while len(i):
-        i, j = root[i], root[j]
-        apart = i != j
-        i, j = i[apart], j[apart]
-        np.minimum.at(root, np.maximum(i, j), np.minimum(i, j))
-        while not np.array_equal(up := root[root], root):
-            root[:] = up
-
-
 def _blocks(distance: int) -> list[tuple[int, int]]:
     """(first bit, width) of the ``distance + 1`` blocks, from the highest bit."""
     cuts = [BITS * k // (distance + 1) for k in range(distance + 2)]

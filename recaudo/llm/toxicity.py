@@ -79,8 +79,8 @@ def vocabulary(sample: DataFrame, limits: Limits) -> list[str]:
                     toxic.update(found)
                 if is_other:
                     other.update(found)
-            names = list(toxic | other)
-            yield pd.DataFrame({"feature": names, "p": [toxic[x] for x in names], "u": [other[x] for x in names]})
+            if names := list(toxic | other):
+                yield pd.DataFrame({"feature": names, "p": [toxic[x] for x in names], "u": [other[x] for x in names]})
 
     sizes = sample.agg(F.count_if("toxic"), F.count_if("unlabelled")).first()
     counts = sample.select("text", "toxic", "unlabelled").mapInPandas(count, "feature string, p long, u long")
@@ -136,7 +136,7 @@ def fit(docs: DataFrame, toxic_ids: DataFrame, prior: float, limits: Limits = Li
         rows = [np.array(sorted(number[x] for x in features(t) if x in number), int) for t in frame["text"]]
         toxic, other = (frame[c].fillna(False).to_numpy(float) for c in ("toxic", "unlabelled"))
         if not toxic.any() or not other.any():
-            return pd.DataFrame({"weights": []})
+            return pd.DataFrame({"weights": pd.Series([], dtype=object)})
         return pd.DataFrame({"weights": [train(rows, toxic, other, len(number), prior)]})
 
     found = [r["weights"] for r in sample.groupBy("model").applyInPandas(run, "weights array<double>").collect()]
