@@ -17,6 +17,8 @@ shuffled. Only Spark's own functions are used.
 from __future__ import annotations
 
 import re
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,6 +49,7 @@ NOTICES = [
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: Words of a template's rare end that are looked up beyond the least number.
 EXTRA_PREFIX = 2
+BLOCKS = "array<struct<label:string,first_word:int,share:double>>"
 
 
 def words_of(text: str) -> list[str]:
@@ -56,7 +59,7 @@ def words_of(text: str) -> list[str]:
 def _plain(text: Column) -> Column:
     """``text`` in lower case with one space between words, and none around them."""
     # The Kelvin sign is the one character beyond ASCII that would turn into a plain letter.
-    lower = F.lower(F.replace(F.coalesce(text, F.lit("")), F.lit("K"), F.lit("ĸ")))
+    lower = F.lower(F.replace(F.coalesce(text, F.lit("")), F.lit("\u212a"), F.lit("\u0138")))
     return F.btrim(F.regexp_replace(lower, BETWEEN_WORDS, " "))
 
 
@@ -68,36 +71,43 @@ def _literal(words: list[str]) -> Column:
     return F.array(*[F.lit(w) for w in words])
 
 
-def word_order(plain: DataFrame, notices: list[tuple[str, str]]) -> list[str]:
-    """All template words, from the one in the fewest documents to the one in the most."""
+def word_order(texts: DataFrame, notices: list[tuple[str, str]]) -> list[str]:
+    """All notice words, from the one in the fewest documents to the one in the most."""
     known = sorted({w for _, notice in notices for w in words_of(notice)})
-    found = plain.select(F.explode(F.array_intersect(F.split("plain", " "), _literal(known))).alias("word"))
+    found = texts.select(F.explode(F.array_intersect("words", _literal(known))).alias("word"))
     counts = {r["word"]: r["count"] for r in found.groupBy("word").count().collect()}
     return sorted(known, key=lambda w: (counts.get(w, 0), w))
 
 
-def _matching_blocks(words: Column, label: str, notice: str, order: list[str], threshold: float) -> Column:
-    """(label, first_word, share) of the blocks in ``words`` that match a notice.
+class Notice:
+    """A notice as the join needs it: its words from the rarest on, and how many may be missing."""
 
-    Blocks are twice as long as the notice and start one notice length apart, so any run of
-    its length lies whole in one of them.
-    """
-    length, terms = len(words_of(notice)), sorted(set(words_of(notice)), key=order.index)
-    may_lack = len(terms) - next(k for k in range(len(terms) + 1) if k / len(terms) >= threshold)
-    prefix = _literal(terms[:may_lack + 1 + EXTRA_PREFIX])
+    def __init__(self, label: str, text: str, order: list[str], threshold: float):
+        self.label, self.length = label, len(words_of(text))
+        self.terms = sorted(set(words_of(text)), key=order.index)
+        size = len(self.terms)
+        self.needed = next(k for k in range(size + 1) if k / size >= threshold)
+        self.prefix = self.terms[:size - self.needed + 1 + EXTRA_PREFIX]
+        self.least_in_prefix = len(self.prefix) - (size - self.needed)
+
+    def possible(self, words: Column) -> Column:
+        return F.size(F.array_intersect(words, _literal(self.prefix))) >= self.least_in_prefix
 
-    def possible(block: Column) -> Column:
-        return F.size(F.array_intersect(block, prefix)) >= min(1 + EXTRA_PREFIX, len(terms) - may_lack)
+    def blocks(self, rare: Column, words: Column, threshold: float) -> Column:
+        """(label, first_word, share) of the blocks in ``words`` that match.
 
-    def measured(start: Column) -> Column:
-        block = F.slice(words, start + 1, F.lit(2 * length))
-        shared = F.when(possible(block), F.size(F.array_intersect(block, _literal(terms)))).otherwise(0)
-        return F.struct(F.lit(label).alias("label"), start.alias("first_word"), (shared / len(terms)).alias("share"))
+        ``rare`` has the words of all prefixes that the text holds. Blocks are twice as long
+        as the notice and start one notice length apart, so any run of its length lies whole
+        in one of them.
+        """
+        def measured(start: Column) -> Column:
+            block = F.slice(words, start + 1, F.lit(2 * self.length))
+            shared = F.when(self.possible(block), F.size(F.array_intersect(block, _literal(self.terms)))).otherwise(0)
+            return F.struct(F.lit(self.label).alias("label"), start.alias("first_word"), (shared / len(self.terms)).alias("share"))
 
-    starts = F.sequence(F.lit(0), F.size(words) - 1, F.lit(length))
-    blocks = F.filter(F.transform(starts, measured), lambda b: b["share"] >= threshold)
-    long_enough = F.size(words) >= len(terms) - may_lack
-    return F.when(long_enough & possible(words), blocks).otherwise(F.array().cast("array<struct<label:string,first_word:int,share:double>>"))
+        starts = F.sequence(F.lit(0), F.size(words) - 1, F.lit(self.length))
+        found = F.filter(F.transform(starts, measured), lambda b: b["share"] >= threshold)
+        return F.when((F.size(words) >= self.needed) & self.possible(rare), found).otherwise(F.array().cast(BLOCKS))
 
 
 def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: list[tuple[str, str]] = NOTICES,
@@ -111,25 +121,30 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: l
     the largest share of a notice in a matching block, else 0. NULL counts as an empty text,
     and repeated rows get equal results.
     """
-    plain = docs.select(docs["doc_id"], _plain(docs["text"]).alias("plain"))
-    order = word_order(plain, notices)
+    texts = docs.select(docs["doc_id"], _plain(docs["text"]).alias("plain")).withColumn("words", F.split("plain", " "))
+    order = word_order(texts, notices)
+    known = [Notice(label, text, order, threshold) for label, text in notices]
+    named = reduce(or_, [F.contains("plain", F.lit(p)) for p in phrases])
     # Every word with a space of its own on both sides, so that neighbouring phrases do not overlap.
-    padded = F.when(F.col("plain") == "", "").otherwise(F.concat(F.lit(" "), F.replace("plain", F.lit(" "), F.lit("  ")), F.lit(" ")))
-    rows = plain.withColumn("padded", padded).withColumn("n_words", (_spaces(F.col("padded")) / 2).cast("long"))
-    counts, firsts, lasts = [], [], []
-    for phrase in phrases:
-        spaced = f" {phrase.replace(' ', '  ')} "
-        count = ((F.octet_length("padded") - F.octet_length(F.replace("padded", F.lit(spaced), F.lit("")))) / len(spaced)).cast("long")
-        counts.append(count)
-        firsts.append(F.when(count > 0, _spaces(F.substring_index("padded", spaced, 1)) / 2))
-        lasts.append(F.when(count > 0, F.col("n_words") - _spaces(F.substring_index("padded", spaced, -1)) / 2 - len(phrase.split())))
-    words = F.split("plain", " ")
-    blocks = F.concat(*[_matching_blocks(words, label, notice, order, threshold) for label, notice in notices])
-    named = F.array_compact(F.array(*[F.when(n > 0, F.lit(label)) for n, label in zip(counts, phrases.values())]))
+    padded = F.when(named, F.concat(F.lit(" "), F.replace("plain", F.lit(" "), F.lit("  ")), F.lit(" "))).otherwise("")
+    rows = texts.withColumns({
+        "padded": padded, "n_words": F.when(F.col("plain") == "", 0).otherwise(F.size("words")).cast("long"),
+        "rare": F.array_intersect("words", _literal(sorted({w for n in known for w in n.prefix})))})
+    spaced = {p: f" {p.replace(' ', '  ')} " for p in phrases}
+    places = [((F.octet_length("padded") - F.octet_length(F.replace("padded", F.lit(x), F.lit("")))) / len(x)).cast("int") for x in spaced.values()]
+    rows = rows.withColumn("places", F.array(*places))
+    firsts, lasts, labels = [], [], []
+    for k, (phrase, x) in enumerate(spaced.items()):
+        here = F.get("places", F.lit(k)) > 0
+        firsts.append(F.when(here, _spaces(F.substring_index("padded", x, 1)) / 2))
+        lasts.append(F.when(here, F.col("n_words") - _spaces(F.substring_index("padded", x, -1)) / 2 - len(phrase.split())))
+        labels.append(F.when(here, F.lit(phrases[phrase])))
     rows = rows.select(
-        "doc_id", "n_words", sum(counts[1:], counts[0]).alias("n_base"), F.array_min(F.array(*firsts)).cast("long").alias("first_word"),
-        F.array_max(F.array(*lasts)).cast("long").alias("last_word"), F.array_sort(F.array_distinct(named)).alias("named"), blocks.alias("blocks"))
-    labels = F.array_sort(F.array_union("named", F.transform("blocks", lambda b: b["label"])))
+        "doc_id", "n_words", F.aggregate("places", F.lit(0).cast("long"), lambda a, b: a + b).alias("n_base"),
+        F.array_min(F.array(*firsts)).cast("long").alias("first_word"), F.array_max(F.array(*lasts)).cast("long").alias("last_word"),
+        F.array_sort(F.array_distinct(F.array_compact(F.array(*labels)))).alias("named"),
+        F.concat(*[n.blocks(F.col("rare"), F.col("words"), threshold) for n in known]).alias("blocks"))
+    both = F.array_sort(F.array_union("named", F.transform("blocks", lambda b: b["label"])))
     score = F.when(F.col("n_base") > 0, 1.0).otherwise(F.coalesce(F.array_max(F.transform("blocks", lambda b: b["share"])), F.lit(0.0)))
     return rows.select("doc_id", "n_words", "n_base", "first_word", "last_word", F.array_join("named", ",").alias("base_labels"),
-                       F.array_join(labels, ",").alias("labels"), score.alias("score"), "blocks")
+                       F.array_join(both, ",").alias("labels"), score.alias("score"), "blocks")

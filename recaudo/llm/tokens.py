@@ -15,23 +15,27 @@ Any block can be read without the others.
 
 from __future__ import annotations
 
+import json
 import zlib
 from collections.abc import Iterator
 from itertools import chain
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from ..session import work_dir
 from .rows import NO_ID, id_key, text_key
 
 SCALE, LOW, WORD = 20, np.uint64(1 << 31), np.uint64(32)
 LANES, STRIDE, BLOCK_IDS = 512, 128, 1 << 18
-#: Distinct words whose ids a task remembers, and texts that it encodes at once.
-KNOWN_WORDS, TEXTS = 300_000, 512
+#: Distinct pieces whose ids a task remembers (and a quarter as many words), and texts that it encodes at once.
+KNOWN_WORDS, TEXTS = 800_000, 512
 BLOCKS = ("part int, ahead long, docs array<long>, text_hashes array<long>, lengths array<int>, "
           "states binary, offsets array<int>, words binary, crc long")
 
@@ -39,25 +43,40 @@ BLOCKS = ("part int, ahead long, docs array<long>, text_hashes array<long>, leng
 # Token ids ----------------------------------------------------------------------
 
 class Encoder:
-    """Ids of whole UTF-8 texts, for tokenizers that never join words over ASCII white space.
+    """Ids of whole UTF-8 texts, for a tokenizer that lower-cases words and never joins them.
 
-    Each distinct word goes through the tokenizer once and is then looked up.
+    A tokenizer file names the pattern by which it cuts text into pieces. Each distinct piece
+    goes through the tokenizer once; words, and texts from them, are put together from there.
     """
 
     def __init__(self, tokenizer_json: str, end_id: int):
-        from tokenizers import Tokenizer
-        self.tokenizer, self.end, self.known = Tokenizer.from_str(tokenizer_json), end_id, {}
-
-    def __call__(self, texts: list[bytes]) -> list[np.ndarray]:
+        self.tokenizer, self.end = Tokenizer.from_str(tokenizer_json), np.uint32(end_id).tobytes()
+        self.pattern = regex.compile(json.loads(tokenizer_json)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self.words: dict[bytes, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
+
+    def _cut(self, word: bytes) -> list[str]:
+        text = word.decode()
+        # The tokenizer looks for special tokens before it lower-cases, composes characters
+        # first, and lower-cases these two letters without regard to their place.
+        if "<|" in text or "\u03a3" in text or "\u0130" in text or not is_normalized("NFC", text):
+            return [text]
+        return self.pattern.findall(text.lower())
+
+    def __call__(self, texts: list[bytes]) -> list[bytes]:
         split = [t.split() for t in texts]
         used = set(chain.from_iterable(split))
-        new = [w for w in used if w not in self.known]
-        if len(self.known) + len(new) > KNOWN_WORDS:
-            self.known, new = {}, list(used)
-        coded = self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)
-        self.known.update(zip(new, [tuple(c.ids) for c in coded]))
-        ids = [chain.from_iterable(map(self.known.__getitem__, words)) for words in split]
-        return [np.array([*i, self.end], "<u4") for i in ids]
+        if len(self.words) > KNOWN_WORDS // 4:
+            self.words = {}
+        cut = {w: self._cut(w) for w in used if w not in self.words}
+        needed = set(chain.from_iterable(cut.values()))
+        if len(self.pieces) > KNOWN_WORDS:
+            self.pieces = {p: self.pieces[p] for p in needed if p in self.pieces}
+        new = [p for p in needed if p not in self.pieces]
+        coded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        self.pieces.update(zip(new, [np.array(c.ids, "<u4").tobytes() for c in coded]))
+        self.words.update((w, b"".join(map(self.pieces.__getitem__, pieces))) for w, pieces in cut.items())
+        return [b"".join(map(self.words.__getitem__, words)) + self.end for words in split]
 
 
 def token_ids(docs: DataFrame, tokenizer_json: str, end_id: int = 1) -> DataFrame:
@@ -67,8 +86,8 @@ def token_ids(docs: DataFrame, tokenizer_json: str, end_id: int = 1) -> DataFram
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS):
                 part = batch.slice(at, TEXTS)
-                ids = [i.tobytes() for i in encode(part.column(2).to_pylist())]
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(ids, pa.binary())], ["id", "text_hash", "ids"])
+                ids = pa.array(encode(part.column(2).to_pylist()), pa.binary())
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), ids], ["id", "text_hash", "ids"])
 
     rows = docs.select(id_key(docs["doc_id"]).alias("id"), text_key(docs["text"]).alias("text_hash"),
                        F.coalesce(docs["text"], F.lit("")).cast("binary").alias("text"))

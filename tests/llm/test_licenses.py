@@ -25,7 +25,7 @@ def plain_scan(text):
 
 def test_equals_a_plain_scan(docs_of, prose):
     draw = random.Random(1)
-    texts = ["MIT License, MIT-License mit license", "the GNU general\npublic license; Apache (License)", "mit licenses", "K mit licenKe", ""]
+    texts = ["MIT License, MIT-License mit license", "the GNU general\npublic license; Apache (License)", "mit licenses", "\u212a mit license\u212a wor\u212a", ""]
     for _ in range(150):
         parts = [draw.choice([prose(draw.randint(0, 40)), draw.choice(NOTICES)[1].upper(), "Apache License 2", "public license"]) for _ in range(3)]
         words = " ".join(parts).split(" ")
