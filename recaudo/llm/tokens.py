@@ -18,6 +18,7 @@ from __future__ import annotations
 import json
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 from unicodedata import is_normalized
 
@@ -79,10 +80,16 @@ class Encoder:
         return [b"".join(map(self.words.__getitem__, words)) + self.end for words in split]
 
 
+@lru_cache(maxsize=1)
+def encoder(tokenizer_json: str, end_id: int) -> Encoder:
+    """The encoder of this Python worker, which keeps what it knows from task to task."""
+    return Encoder(tokenizer_json, end_id)
+
+
 def token_ids(docs: DataFrame, tokenizer_json: str, end_id: int = 1) -> DataFrame:
     """(id, text_hash, ids) of every row: little-endian 32-bit ids, with ``end_id`` last."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = Encoder(tokenizer_json, end_id)
+        encode = encoder(tokenizer_json, end_id)
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS):
                 part = batch.slice(at, TEXTS)
