@@ -36,9 +36,3 @@ def stamp(as_of: datetime) -> str:
 def days_past_due(due: Column, as_of: Column) -> Column:
     """Days from the due date to ``as_of``; negative before the due date."""
     return F.datediff(as_of, F.try_to_date(due))
-
-
-def snapshot_date_parts(col: Column) -> tuple[Column, Column]:
-    """Day of the month and ``M/yyyy`` text of a ``d/M/yyyy`` snapshot date."""
-    d = snapshot_date(col)
-    return F.dayofmonth(d), F.date_format(d, "M/yyyy")

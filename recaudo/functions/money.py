@@ -60,8 +60,9 @@ def format_money(col: Column, prefix: str = "$ ") -> Column:
 
 
 def decimal_comma(col: Column) -> Column:
-    """Amount as text with a decimal comma."""
-    return F.translate(col.cast("string"), ".", ",")
+    """Amount as text with a decimal comma and no padding zeros: ``306622``, ``12,5``."""
+    text = F.regexp_replace(col.cast("string"), "([.][0-9]*?)0+$", "$1")
+    return F.translate(F.rtrim(text, F.lit(".")), ".", ",")
 
 
 def debt_band(amount: Column) -> Column:

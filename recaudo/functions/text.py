@@ -25,15 +25,14 @@ def _char_class(chars: str) -> str:
     return "[" + "".join("\\" + ch if ch in "\\[]^-" else ch for ch in chars) + "]"
 
 
-HONORIFIC_PATTERN = (
-    "(?<![\\p{L}\\p{N}])(?:" + "|".join(_escape(h) for h in HONORIFICS)
-    + ")\\.?(?![\\p{L}\\p{N}])"
-)
+def remove_honorifics(col: Column, plain_n: bool = False) -> Column:
+    """Remove whole-word honorifics (optionally followed by '.') from upper-case text.
 
-
-def remove_honorifics(col: Column) -> Column:
-    """Remove whole-word honorifics (optionally followed by '.') from upper-case text."""
-    return F.regexp_replace(col, HONORIFIC_PATTERN, "")
+    ``plain_n`` is for text whose Ñ has been written as N.
+    """
+    words = [h.replace("Ñ", "N") if plain_n else h for h in HONORIFICS]
+    edge = "[\\p{L}\\p{N}]"
+    return F.regexp_replace(col, f"(?<!{edge})(?:{'|'.join(map(_escape, words))})\\.?(?!{edge})", "")
 
 
 def clean_name(col: Column, strict: bool = False) -> Column:
@@ -41,19 +40,19 @@ def clean_name(col: Column, strict: bool = False) -> Column:
 
     Upper-case; drop whole-word honorifics; drop ``. # $ / < > *``; collapse runs of
     spaces; trim. ``strict`` (the retail variant) first maps Ñ and its mis-decoded
-    form to N and also drops digits and ``¡ ! ? ¿ _ - { } +``. Honorifics are removed
-    again after the punctuation, so that the result is a fixed point (cleaning a clean
-    name changes nothing). NULL stays NULL.
+    form to N, in honorifics too, and also drops digits and ``¡ ! ? ¿ _ - { } +``.
+    Honorifics are removed again after the punctuation, so that the result is a fixed
+    point (cleaning a clean name changes nothing). NULL stays NULL.
     """
     s = F.upper(col)
     if strict:
         s = F.replace(F.replace(s, F.lit(MOJIBAKE_ENYE), F.lit("N")), F.lit("Ñ"), F.lit("N"))
-    s = remove_honorifics(s)
+    s = remove_honorifics(s, strict)
     removed = _char_class(NAME_PUNCTUATION)
     if strict:
         removed = removed[:-1] + _char_class(RETAIL_PUNCTUATION)[1:-1] + "0-9]"
     s = F.regexp_replace(s, removed, "")
-    s = remove_honorifics(s)
+    s = remove_honorifics(s, strict)
     s = F.regexp_replace(s, " +", " ")
     return F.trim(s)
 
@@ -71,12 +70,3 @@ def strip_letters(col: Column, upper_first: bool = False) -> Column:
     s = F.upper(col) if upper_first else col
     return F.regexp_replace(s, "[A-Z*]", "")
 
-
-def composite_key(*cols: Column, sep: str = "-") -> Column:
-    """``a-b`` key of several parts; NULL when any part is NULL."""
-    parts: list[Column] = []
-    for i, c in enumerate(cols):
-        if i:
-            parts.append(F.lit(sep))
-        parts.append(c)
-    return F.concat(*parts)

@@ -7,7 +7,7 @@ WITH r AS (
     AND NOT ULTIMO_PERFIL_MES IN ('Dificultad de Pago', 'No Asume Deuda', 'Numero Errado', 'Reclamacion')
     AND (tipo_pago IS NULL OR tipo_pago IN ('', 'Pago Parcial', 'Sin Pago'))
 ), r2 AS (
-  SELECT *, CASE WHEN tc = 'Brigada' THEN 'Con Descuento' ELSE 'Sin Descuento' END AS ben, trim(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(replace(replace(upper(Nombre), 'Ã‘', 'N'), 'Ñ', 'N'), '(^|[^\p{L}\p{N}])(SEÑORES|SEÑORA|SEÑOR\(A\)|SEÑOR|SR/SRA|SR\(A\)|SRA|SR)\.?([^\p{L}\p{N}]|$)', '\1\3', 'g'), '(^|[^\p{L}\p{N}])(SEÑORES|SEÑORA|SEÑOR\(A\)|SEÑOR|SR/SRA|SR\(A\)|SRA|SR)\.?([^\p{L}\p{N}]|$)', '\1\3', 'g'), '(^|[^\p{L}\p{N}])(SEÑORES|SEÑORA|SEÑOR\(A\)|SEÑOR|SR/SRA|SR\(A\)|SRA|SR)\.?([^\p{L}\p{N}]|$)', '\1\3', 'g'), '[.#$/<>*¡!?¿_\-{}+0-9]', '', 'g'), '(^|[^\p{L}\p{N}])(SEÑORES|SEÑORA|SEÑOR\(A\)|SEÑOR|SR/SRA|SR\(A\)|SRA|SR)\.?([^\p{L}\p{N}]|$)', '\1\3', 'g'), '(^|[^\p{L}\p{N}])(SEÑORES|SEÑORA|SEÑOR\(A\)|SEÑOR|SR/SRA|SR\(A\)|SRA|SR)\.?([^\p{L}\p{N}]|$)', '\1\3', 'g'), '(^|[^\p{L}\p{N}])(SEÑORES|SEÑORA|SEÑOR\(A\)|SEÑOR|SR/SRA|SR\(A\)|SRA|SR)\.?([^\p{L}\p{N}]|$)', '\1\3', 'g'), ' +', ' ', 'g')) AS nom
+  SELECT *, CASE WHEN tc = 'Brigada' THEN 'Con Descuento' ELSE 'Sin Descuento' END AS ben, trim(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(replace(replace(upper(Nombre), 'Ã‘', 'N'), 'Ñ', 'N'), '(^|[^\p{L}\p{N}])(SENORES|SENORA|SENOR\(A\)|SENOR|SR/SRA|SR\(A\)|SRA|SR)\.?([^\p{L}\p{N}]|$)', '\1\3', 'g'), '(^|[^\p{L}\p{N}])(SENORES|SENORA|SENOR\(A\)|SENOR|SR/SRA|SR\(A\)|SRA|SR)\.?([^\p{L}\p{N}]|$)', '\1\3', 'g'), '(^|[^\p{L}\p{N}])(SENORES|SENORA|SENOR\(A\)|SENOR|SR/SRA|SR\(A\)|SRA|SR)\.?([^\p{L}\p{N}]|$)', '\1\3', 'g'), '[.#$/<>*¡!?¿_\-{}+0-9]', '', 'g'), '(^|[^\p{L}\p{N}])(SENORES|SENORA|SENOR\(A\)|SENOR|SR/SRA|SR\(A\)|SRA|SR)\.?([^\p{L}\p{N}]|$)', '\1\3', 'g'), '(^|[^\p{L}\p{N}])(SENORES|SENORA|SENOR\(A\)|SENOR|SR/SRA|SR\(A\)|SRA|SR)\.?([^\p{L}\p{N}]|$)', '\1\3', 'g'), '(^|[^\p{L}\p{N}])(SENORES|SENORA|SENOR\(A\)|SENOR|SR/SRA|SR\(A\)|SRA|SR)\.?([^\p{L}\p{N}]|$)', '\1\3', 'g'), ' +', ' ', 'g')) AS nom
   FROM r WHERE fee BETWEEN 1 AND 999999999
 ), c AS (SELECT r2.*, trim(u.x) AS phone FROM r2, UNNEST([Telefono1, Telefono2]) u(x) WHERE ((regexp_full_match(trim(u.x), '[0-9]+') AND TRY_CAST(trim(u.x) AS BIGINT) BETWEEN 3000000009 AND 3599999999) OR (regexp_full_match(trim(u.x), '[0-9]+') AND TRY_CAST(trim(u.x) AS BIGINT) BETWEEN 6010000009 AND 6089999999))),
 d AS (
