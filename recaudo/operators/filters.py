@@ -28,10 +28,6 @@ def resolved_reference(source: Column, account: Column, reference: Column) -> Co
     return F.when(source == "RR", account).otherwise(reference)
 
 
-def filter_amount_range(df: DataFrame, col: str, lo: int, hi: int) -> DataFrame:
-    return df.filter(F.col(col).between(lo, hi))
-
-
 def filter_discount(df: DataFrame, mode: str | None, flag: str = "has_discount") -> DataFrame:
     if mode == "Con Descuento":
         return df.filter(F.col(flag))

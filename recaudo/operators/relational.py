@@ -1,29 +1,28 @@
-"""Deduplication, first-per-key, anti joins and unions."""
+"""Deduplication, first-per-key and anti joins."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def desc_numeric(col: Column) -> Column:
-    """Sort key that puts the highest value first and NULL last under ``min``."""
-    return F.struct(col.isNull().alias("n"), F.negative(col).alias("v"))
-
-
-def dedup_by_key(df: DataFrame, keys: list[str], order: list[Column],
-                 columns: list[str] | None = None) -> DataFrame:
-    """One row per key: the row whose ``order`` struct is smallest.
+def dedup_by_key(df: DataFrame, keys: list[str], order: list[str], columns: list[str] | None = None) -> DataFrame:
+    """One row per key: the first by ``order``, then by the remaining ``columns``.
 
-    ``order`` must make the choice total (end it with the remaining columns). Built on
-    ``min_by``, so map-side partial aggregation collapses hot keys before the shuffle
-    instead of sending every copy of a key to one task.
+    A column sorts ascending with NULL first, or, named with a leading ``-``, numerically
+    from the highest with NULL last. One ``min`` over the whole row makes the choice, so
+    map-side partial aggregation collapses hot keys before the shuffle and every column
+    crosses it once.
     """
     columns = columns or [c for c in df.columns if c not in keys]
-    chosen = F.min_by(F.struct(*[F.col(c) for c in columns]), F.struct(*order)).alias("_row")
-    return df.groupBy(*keys).agg(chosen).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in columns])
+    fields, back = [], {}
+    for name in [*order, *[c for c in columns if c not in order and f"-{c}" not in order]]:
+        at, high = f"f{len(fields)}", name.startswith("-")
+        col = F.col(name.removeprefix("-"))
+        fields.append((F.struct(col.isNull().alias("n"), F.negative(col).alias("v")) if high else col).alias(at))
+        back[name.removeprefix("-")] = F.negative(F.col(f"_row.{at}.v")) if high else F.col(f"_row.{at}")
+    first = df.groupBy(*keys).agg(F.min(F.struct(*fields)).alias("_row"))
+    return first.select(*keys, *[back[c].alias(c) for c in columns])
 
 
 def greatest_row(cols: list[str]) -> Column:
@@ -39,22 +38,3 @@ def anti_join_keys(df: DataFrame, key: Column, other_keys: DataFrame, key_name:
     tagged = df.withColumn(key_name, key)
     distinct = other_keys.filter(F.col(key_name).isNotNull()).distinct()
     return tagged.join(distinct, key_name, "left_anti").drop(key_name)
-
-
-def union_positional(dfs: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.union, dfs)
-
-
-def union_by_name(dfs: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), dfs)
-
-
-def attach_group_summary(df: DataFrame, summary: DataFrame, key: list[str]) -> DataFrame:
-    """Left-join a per-key aggregate back to its detail rows."""
-    return df.join(summary, key, "left")
-
-
-def rank_within(df: DataFrame, keys: list[str], order: list[Column], name: str = "rank") -> DataFrame:
-    """``row_number`` of each row within its key, in ``order`` (ties broken by ``order`` only)."""
-    from pyspark.sql import Window
-    return df.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))

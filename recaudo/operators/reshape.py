@@ -36,20 +36,3 @@ def split_packed(packed: Column, k: int = 5, sep: str = ",") -> list[Column]:
     """Pieces 1..k of a packed list, each trimmed; NULL when absent."""
     parts = F.split(packed, sep, -1)
     return [F.trim(F.get(parts, i)) for i in range(k)]
-
-
-def project_layout(df: DataFrame, layout: list[tuple[str, "str | Column | None"]]) -> DataFrame:
-    """Select, order and rename columns into an output layout.
-
-    Each entry is (output name, source): a column name, a Column, or None for a blank
-    filler column ('').
-    """
-    cols = []
-    for name, source in layout:
-        if source is None:
-            cols.append(F.lit("").alias(name))
-        elif isinstance(source, str):
-            cols.append(F.col(f"`{source}`").alias(name))
-        else:
-            cols.append(source.alias(name))
-    return df.select(*cols)

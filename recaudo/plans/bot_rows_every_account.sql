@@ -9,7 +9,8 @@ WITH e AS (
 ), el AS (
   SELECT * FROM e WHERE ref IS NOT NULL AND ref <> '' AND bal IS NOT NULL
     AND CAST(trunc(bal) AS BIGINT) BETWEEN 1 AND 999999999
-), el1 AS (SELECT *, replace(cuenta, '-', '') AS cuenta_c FROM el), el2 AS (SELECT * FROM el1),
+), el1 AS (SELECT *, replace(cuenta, '-', '') AS cuenta_c FROM el
+  WHERE cuenta IS NOT NULL AND len(list_filter([fijo1, fijo2, fijo3, celular1, celular2, celular3, celular4, celular5, celular6, celular7, celular8, celular9, celular10], lambda x: coalesce(((regexp_full_match(trim(x), '[0-9]+') AND TRY_CAST(trim(x) AS BIGINT) BETWEEN 3000000009 AND 3599999999) OR (regexp_full_match(trim(x), '[0-9]+') AND TRY_CAST(trim(x) AS BIGINT) BETWEEN 6010000009 AND 6089999999)), false))) > 0), el2 AS (SELECT * FROM el1),
 ph AS (
   SELECT DISTINCT cuenta_c, trim(u.v) AS phone FROM el2, UNNEST([fijo1, fijo2, fijo3, celular1, celular2, celular3, celular4, celular5, celular6, celular7, celular8, celular9, celular10]) u(v) WHERE ((regexp_full_match(trim(u.v), '[0-9]+') AND TRY_CAST(trim(u.v) AS BIGINT) BETWEEN 3000000009 AND 3599999999) OR (regexp_full_match(trim(u.v), '[0-9]+') AND TRY_CAST(trim(u.v) AS BIGINT) BETWEEN 6010000009 AND 6089999999))
 ), rk AS (SELECT *, row_number() OVER (PARTITION BY cuenta_c ORDER BY phone) AS rn FROM ph WHERE true),

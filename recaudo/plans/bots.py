@@ -15,7 +15,7 @@ from ..functions import money, phones
 from ..functions.stages import BOT_PRODUCT_LABELS, product_label
 from ..functions.text import clean_account, clean_name
 from ..operators.ordering import with_position
-from ..operators.relational import dedup_by_key, desc_numeric
+from ..operators.relational import dedup_by_key
 from ..operators.reshape import unpivot_contacts
 from ..spec import CampaignSpec
 from .campaigns import campaign_accounts
@@ -37,6 +37,12 @@ def _eligible(portfolio: DataFrame, spec: CampaignSpec) -> DataFrame:
     return rows.withColumn("cuenta_c", clean_account(F.col("cuenta")))
 
 
+def _reachable(rows: DataFrame, spec: CampaignSpec) -> DataFrame:
+    """Rows with an account and a valid phone of the requested class, the ones a bot can call."""
+    slots = F.array(*[F.trim(F.col(s)) for s in BOT_SLOTS])
+    return rows.filter(F.col("cuenta_c").isNotNull() & F.exists(slots, lambda v: phones.phone_class_filter(v, spec.phone_class)))
+
+
 def _valid_phones(rows: DataFrame, keys: list[str], spec: CampaignSpec) -> DataFrame:
     """Distinct (keys, phone) pairs of the valid phone slots of ``rows``."""
     slots = unpivot_contacts(rows, BOT_SLOTS, keys, value_name="phone", value=F.trim)
@@ -55,7 +61,7 @@ def _first_k(pairs: DataFrame, owner: list[str], k: int) -> DataFrame:
 def _best_row(rows: DataFrame, key: list[str]) -> DataFrame:
     """Per key, the row with the highest parsed balance, then smallest remaining columns."""
     columns = [c for c in _ROW_COLUMNS if c not in key] + ["balance", "pct"]
-    order = [desc_numeric(F.col("balance"))] + [F.col(c) for c in _ROW_COLUMNS if c not in key]
+    order = ["-balance", *[c for c in _ROW_COLUMNS if c not in key]]
     return dedup_by_key(rows, key, order, columns)
 
 
@@ -93,7 +99,7 @@ MULTI_ORDER = ["identificacion", "phone_number", "phone_number_2", "phone_number
 def bot_multi_rows(portfolio: DataFrame, spec: CampaignSpec | None = None) -> DataFrame:
     """Rows of the multi-phone bot list (without ``pos``) for each debtor's lowest eligible account."""
     spec = (spec or CampaignSpec()).validated()
-    rows = _eligible(portfolio, spec)
+    rows = _reachable(_eligible(portfolio, spec), spec)
     lowest = rows.groupBy("identificacion").agg(F.min("cuenta_c").alias("cuenta_c"))
     chosen = rows.join(lowest, ["identificacion", "cuenta_c"], "left_semi")
     slots = _first_k(_valid_phones(chosen, ["identificacion", "cuenta_c"], spec), ["identificacion", "cuenta_c"], 9)
@@ -110,7 +116,7 @@ def bot_multi_phone(portfolio: DataFrame, spec: CampaignSpec | None = None) -> D
 def bot_multi_phone_all_accounts(portfolio: DataFrame, spec: CampaignSpec | None = None) -> DataFrame:
     """As ``bot_multi_phone`` for every eligible account of each debtor."""
     spec = (spec or CampaignSpec()).validated()
-    rows = _eligible(portfolio, spec)
+    rows = _reachable(_eligible(portfolio, spec), spec)
     slots = _first_k(_valid_phones(rows, ["cuenta_c"], spec), ["cuenta_c"], 9)
     attrs = _best_row(rows, ["cuenta_c"])
     out = _multi_rows(attrs, slots, ["cuenta_c"])
@@ -143,7 +149,7 @@ def bot_single_rows(portfolio: DataFrame, spec: CampaignSpec | None = None) -> D
     keep = ["cuenta_c", "DEUDA_REAL", *_ROW_COLUMNS, "balance", "pct"]
     contacts = unpivot_contacts(rows, BOT_SLOTS, keep, value_name="phone", value=F.trim)
     contacts = contacts.filter(phones.phone_class_filter(F.col("phone"), spec.phone_class))
-    order = [desc_numeric(F.col("DEUDA_REAL"))] + [F.col(c) for c in _ROW_COLUMNS]
+    order = ["-DEUDA_REAL", *_ROW_COLUMNS]
     best = dedup_by_key(contacts, ["cuenta_c", "phone"], order, _ROW_COLUMNS + ["DEUDA_REAL", "balance", "pct"])
     blank = F.lit("")
     shaped = best.select(

@@ -22,7 +22,7 @@ from ..operators.filters import (
     filter_discount, filter_due_date, filter_portfolio, filter_unpaid, resolved_reference, with_balance,
 )
 from ..operators.ordering import with_position
-from ..operators.relational import anti_join_keys, dedup_by_key, desc_numeric
+from ..operators.relational import anti_join_keys, dedup_by_key
 from ..operators.reshape import unpivot_contacts
 from ..spec import CampaignSpec
 from ..tables import PHONE_SLOTS_LANDLINE, PHONE_SLOTS_MOBILE, PORTFOLIO_COLUMNS, require_columns
@@ -92,8 +92,7 @@ def _dedup_contacts(df: DataFrame, key: list[str], extra: list[str] | None = Non
     """One row per ``key``: highest ``DEUDA_REAL``, then smallest remaining columns."""
     rest = _ACCOUNT_COLUMNS + (extra or [])
     columns = rest + ["DEUDA_REAL"]
-    order = [desc_numeric(F.col("DEUDA_REAL"))] + [F.col(c) for c in rest]
-    return dedup_by_key(df, key, order, columns)
+    return dedup_by_key(df, key, ["-DEUDA_REAL", *rest], columns)
 
 
 def sms_contacts(portfolio: DataFrame, spec: CampaignSpec | None = None) -> DataFrame:
@@ -182,7 +181,7 @@ def ivr_rows(portfolio: DataFrame, spec: CampaignSpec | None = None) -> DataFram
     rows = unpivot_contacts(view, IVR_SLOTS, attrs + ["DEUDA_REAL"], value_name="PHONE NUMBER", value=F.trim)
     rows = rows.filter(phones.phone_class_filter(F.col("PHONE NUMBER"), spec.phone_class))
     rest = [c for c in attrs if c != "SOURCE ID"]
-    order = [desc_numeric(F.col("DEUDA_REAL")), F.col("SOURCE ID")] + [F.col(c) for c in rest]
+    order = ["-DEUDA_REAL", "SOURCE ID", *rest]
     best = dedup_by_key(rows, ["PHONE NUMBER"], order, attrs + ["DEUDA_REAL"])
     return best.select(*IVR_COLUMNS)
 

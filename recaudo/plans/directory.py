@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ..functions import money, phones
 from ..functions.text import clean_account, clean_name
 from ..operators.ordering import with_position
-from ..operators.relational import dedup_by_key, desc_numeric
+from ..operators.relational import dedup_by_key
 from ..tables import PHONE_SLOTS_LANDLINE, PHONE_SLOTS_MOBILE, PORTFOLIO_COLUMNS, require_columns
 
 SLOTS = 13
@@ -40,7 +40,7 @@ def phone_directory(portfolio: DataFrame) -> DataFrame:
     ranked = pairs.withColumn("_rn", rank).filter(F.col("_rn") <= SLOTS)
     slots = ranked.groupBy("cuenta").agg(
         *[F.max(F.when(F.col("_rn") == i, F.col("phone"))).alias(f"phone{i}") for i in range(1, SLOTS + 1)])
-    order = [desc_numeric(F.col("balance"))] + [F.col(c) for c in _ATTRS if c not in ("balance", "pct")]
+    order = ["-balance", *[c for c in _ATTRS if c not in ("balance", "pct")]]
     attrs = dedup_by_key(rows.drop("_p"), ["cuenta"], order, _ATTRS)
     joined = slots.join(attrs, slots["cuenta"].eqNullSafe(attrs["cuenta"])).drop(attrs["cuenta"])
     filled = F.array(*[F.col(f"phone{i}") for i in range(1, SLOTS + 1)])

@@ -11,8 +11,8 @@ from ..functions.text import clean_account, strip_letters
 from ..operators.relational import dedup_by_key
 
 LINE_SLOTS = ["col_47", "col_48", "col_49", "col_50", "col_52", "col_53", "col_54", "col_55", "col_56", "col_28"]
-LINE_COLUMNS = ["identificacion", "cuenta", "ciudad", "depto", "dato", "tipodato"]
 DEFAULT_PLACE = "BOGOTA"
+VALID, REPAIRED = "valido", "reparado"
 
 # Landline area code per department or town (the text before '/' in the place column).
 AREA_CODES = {
@@ -48,43 +48,37 @@ def _valid_range(value):
     return phones.in_range(value, phones.LINE_MOBILE_RANGE) | phones.in_range(value, phones.LINE_LANDLINE_RANGE)
 
 
-def _shape(rows: DataFrame) -> DataFrame:
-    one = dedup_by_key(rows, ["cuenta", "dato"], [F.col("identificacion")], ["identificacion"])
-    return one.select("identificacion", "cuenta", F.lit(DEFAULT_PLACE).alias("ciudad"),
-                      F.lit(DEFAULT_PLACE).alias("depto"), "dato", F.lit("telefono").alias("tipodato"))
-
-
-def _valid_branch(slots: DataFrame) -> DataFrame:
-    return slots.filter(_valid_range(F.col("value"))).withColumnRenamed("value", "dato")
+def _checked_lines(assignment: DataFrame, branches: list[str]) -> DataFrame:
+    """One row per (estado, cuenta, dato): each slot value feeds one branch at most.
 
-
-def _repaired_branch(slots: DataFrame) -> DataFrame:
-    v = F.replace(F.col("value"), F.lit(" "), F.lit(""))
+    A value in range is ``valido``; of the others, one of seven or eight digits is rebuilt
+    with the area code of the account's place and is ``reparado``.
+    """
+    slots = _line_slots(assignment)
+    short = F.replace(F.col("value"), F.lit(" "), F.lit(""))
     place = F.split_part(F.col("col_22"), F.lit("/"), F.lit(1))
-    place = F.when(F.col("col_22").isNull() | (place == ""), F.lit(DEFAULT_PLACE)).otherwise(place)
-    rows = slots.select("identificacion", "cuenta", v.alias("v"), area_code(place).alias("code"))
-    rows = rows.filter(phones.is_digits(F.col("v")) & ~_valid_range(F.col("v")) & F.col("code").isNotNull())
-    rebuilt = (F.when(F.length("v") == 7, F.concat(F.lit("60"), F.col("code"), F.col("v")))
-               .when(F.length("v") == 8, F.concat(F.lit("60"), F.col("v"))))
-    return rows.select("identificacion", "cuenta", rebuilt.alias("dato")).filter(F.col("dato").isNotNull())
+    code = area_code(F.when(F.col("col_22").isNull() | (place == ""), F.lit(DEFAULT_PLACE)).otherwise(place))
+    rebuilt = (F.when(F.length(short) == 7, F.concat(F.lit("60"), code, short))
+               .when(F.length(short) == 8, F.concat(F.lit("60"), short)))
+    usable = phones.is_digits(short) & code.isNotNull()
+    line = (F.when(_valid_range(F.col("value")), F.struct(F.lit(VALID).alias("estado"), F.col("value").alias("dato")))
+            .when(usable & rebuilt.isNotNull(), F.struct(F.lit(REPAIRED).alias("estado"), rebuilt.alias("dato"))))
+    rows = slots.select("identificacion", "cuenta", line.alias("line")).filter(F.col("line.estado").isin(*branches))
+    one = dedup_by_key(rows.select("identificacion", "cuenta", "line.*"), ["estado", "cuenta", "dato"], ["identificacion"])
+    return one.select("estado", "identificacion", "cuenta", F.lit(DEFAULT_PLACE).alias("ciudad"),
+                      F.lit(DEFAULT_PLACE).alias("depto"), "dato", F.lit("telefono").alias("tipodato"))
 
 
 def valid_lines(assignment: DataFrame) -> DataFrame:
     """One row per account and valid mobile or landline of the feed's line slots."""
-    return _shape(_valid_branch(_line_slots(assignment)))
+    return _checked_lines(assignment, [VALID]).drop("estado")
 
 
 def repaired_lines(assignment: DataFrame) -> DataFrame:
     """Seven- and eight-digit landlines rebuilt to ten digits with the place's area code."""
-    return _shape(_repaired_branch(_line_slots(assignment)))
+    return _checked_lines(assignment, [REPAIRED]).drop("estado")
 
 
 def line_validation(assignment: DataFrame) -> DataFrame:
     """Both branches from one scan: ``estado`` is ``valido`` or ``reparado``."""
-    slots = _line_slots(assignment)
-    valid = _valid_branch(slots).select("identificacion", "cuenta", "dato", F.lit("valido").alias("estado"))
-    fixed = _repaired_branch(slots).select("identificacion", "cuenta", "dato", F.lit("reparado").alias("estado"))
-    both = valid.unionByName(fixed)
-    one = dedup_by_key(both, ["estado", "cuenta", "dato"], [F.col("identificacion")], ["identificacion"])
-    return one.select("estado", "identificacion", "cuenta", F.lit(DEFAULT_PLACE).alias("ciudad"),
-                      F.lit(DEFAULT_PLACE).alias("depto"), "dato", F.lit("telefono").alias("tipodato"))
+    return _checked_lines(assignment, [VALID, REPAIRED])

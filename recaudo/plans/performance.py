@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions import money
 from ..functions.text import clean_account
-from ..operators.relational import dedup_by_key, desc_numeric
+from ..operators.relational import dedup_by_key
 from .operations import EFFECTIVE, call_effectiveness
 from .payments import AMOUNT
 
@@ -25,8 +25,7 @@ def portfolio_accounts(portfolio: DataFrame) -> DataFrame:
         clean_account(F.trim(F.col("cuenta"))).alias("account"), "marca", "origen",
         money.truncate_amount(money.parse_decimal(F.col("Mod_init_cta"))).alias("debt"))
     rows = rows.filter(F.col("account").isNotNull() & (F.col("account") != ""))
-    order = [desc_numeric(F.col("debt")), F.col("marca"), F.col("origen")]
-    return dedup_by_key(rows, ["account"], order, ["marca", "origen", "debt"])
+    return dedup_by_key(rows, ["account"], ["-debt", "marca", "origen"], ["marca", "origen", "debt"])
 
 
 def recovery_by_stage(portfolio: DataFrame, ledger: DataFrame) -> DataFrame:

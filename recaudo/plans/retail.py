@@ -14,7 +14,7 @@ from ..functions import money, phones
 from ..functions.stages import client_type
 from ..functions.text import clean_name
 from ..operators.ordering import with_position
-from ..operators.relational import dedup_by_key, desc_numeric
+from ..operators.relational import dedup_by_key
 from ..operators.reshape import unpivot_contacts
 from ..tables import RETAIL_COLUMNS, require_columns
 
@@ -74,7 +74,7 @@ def retail_ivr_rows(retail: DataFrame, client_mode: str | None = None, benefit:
     contacts = unpivot_contacts(view, ["Telefono1", "Telefono2"], attrs + ["_fee", "Llave"],
                                 value_name="PHONE NUMBER", value=F.trim)
     contacts = contacts.filter(phones.phone_class_filter(F.col("PHONE NUMBER"), phone_class))
-    order = [desc_numeric(F.col("_fee")), F.col("Llave")] + [F.col(c) for c in attrs]
+    order = ["-_fee", "Llave", *attrs]
     return dedup_by_key(contacts, ["PHONE NUMBER"], order, attrs).select(*RETAIL_IVR_COLUMNS)
 
 
