@@ -1,9 +1,8 @@
 """Campaign dashboards: the stage x source grids, subtotals, channel comparison,
 debt bands and balance quantiles.
 
-The fixed 11 x 4 grid is a 44-row literal frame, broadcast by construction; the
-campaign side is aggregated first (partial aggregation, one shuffle), so the join
-only ever sees one row per cell.
+The fixed 11 x 4 grid is a 44-row literal frame whose zeros are added to the campaign's
+cells, which are aggregated first (partial aggregation, one shuffle).
 """
 
 from __future__ import annotations
@@ -28,9 +27,26 @@ def stage_source_grid(spark: SparkSession, stages: list[str] | None = None,
     return spark.createDataFrame(cells, "stage string, source string")
 
 
-def _on_grid(grid: DataFrame, cells: DataFrame, value: str) -> DataFrame:
-    joined = F.broadcast(grid).join(cells, ["stage", "source"], "left")
-    return joined.select("stage", "source", F.coalesce(F.col(value), F.lit(0)).cast("long").alias(value))
+def _filled(cells: DataFrame, grid: DataFrame, values: list[str]) -> DataFrame:
+    """``cells`` of the ``grid`` and zeros for the cells that are missing.
+
+    The zeros join as rows and are added up, so nothing is broadcast and no cell is lost.
+    """
+    zeros = grid.select("*", *[F.lit(0).cast("long").alias(v) for v in values])
+    rows = cells.select(*zeros.columns, F.lit(False).alias("wanted")).unionByName(zeros.withColumn("wanted", F.lit(True)))
+    summed = rows.groupBy(*grid.columns).agg(*[F.sum(v).cast("long").alias(v) for v in values], F.bool_or("wanted").alias("wanted"))
+    return summed.filter("wanted").drop("wanted")
+
+
+def _grid_and_total(rows: DataFrame, value: str, total) -> DataFrame:
+    """``total`` per grid cell and over all ``rows``, from one pass over them."""
+    sets = rows.groupingSets([["stage", "source"], []], "stage", "source").agg(
+        F.coalesce(total, F.lit(0)).cast("long").alias(value), F.grouping_id("stage", "source").alias("level"))
+    all_rows = F.col("level") > 0
+    cells = sets.select(*[F.when(all_rows, F.lit(TOTAL)).otherwise(F.col(c)).alias(c) for c in ("stage", "source")], value)
+    spark = rows.sparkSession
+    grid = stage_source_grid(spark).unionByName(spark.createDataFrame([(TOTAL, TOTAL)], "stage string, source string"))
+    return _filled(cells, grid, [value])
 
 
 def _campaign(portfolio: DataFrame, campaign: DataFrame | None) -> DataFrame:
@@ -42,27 +58,21 @@ def summary_accounts(portfolio: DataFrame, campaign: DataFrame | None = None,
     """Distinct accounts per grid cell, zero-filled, plus a ``Total``/``Total`` row."""
     rows = _campaign(portfolio, campaign).select(
         F.col(account).alias("account"), F.col(stage).alias("stage"), F.col(source).alias("source"))
-    cells = rows.groupBy("stage", "source").agg(F.count_distinct("account").alias("accounts"))
-    total = rows.agg(F.count_distinct("account").alias("accounts")).select(
-        F.lit(TOTAL).alias("stage"), F.lit(TOTAL).alias("source"), "accounts")
-    grid = stage_source_grid(portfolio.sparkSession)
-    return _on_grid(grid, cells, "accounts").unionByName(total)
+    return _grid_and_total(rows, "accounts", F.count_distinct("account"))
 
 
 def summary_debt(portfolio: DataFrame, campaign: DataFrame | None = None,
                  account: str = "Cuenta_Next", stage: str = "Edad_Mora", source: str = "CRM",
                  debt: str = "DEUDA_REAL") -> DataFrame:
-    """Pre-discount debt per grid cell, each account once with its largest debt, plus the total."""
+    """Pre-discount debt per grid cell, plus the total over all cells, those off the grid too.
+
+    An account counts once in each stage and source that it has, with its largest debt there.
+    """
     rows = _campaign(portfolio, campaign).select(
         F.col(account).alias("account"), F.col(stage).alias("stage"), F.col(source).alias("source"),
         F.col(debt).cast("long").alias("debt"))
     per_account = rows.groupBy("account", "stage", "source").agg(F.max("debt").alias("debt"))
-    cells = per_account.groupBy("stage", "source").agg(F.sum("debt").alias("debt"))
-    total = rows.groupBy("account").agg(F.max("debt").alias("debt")).agg(
-        F.coalesce(F.sum("debt"), F.lit(0)).cast("long").alias("debt")).select(
-        F.lit(TOTAL).alias("stage"), F.lit(TOTAL).alias("source"), "debt")
-    grid = stage_source_grid(portfolio.sparkSession)
-    return _on_grid(grid, cells, "debt").unionByName(total)
+    return _grid_and_total(per_account, "debt", F.sum("debt"))
 
 
 def summary_records(portfolio: DataFrame, campaign: DataFrame | None = None,
@@ -99,10 +109,7 @@ def campaign_dashboard_all_channels(portfolio: DataFrame, spec: CampaignSpec | N
     spark = portfolio.sparkSession
     grid = spark.createDataFrame([(c, s, o) for c in ("SMS", "EMAIL", "IVR", "BOT") for s in STAGES for o in SOURCES],
                                  "channel string, stage string, source string")
-    joined = F.broadcast(grid).join(cells, ["channel", "stage", "source"], "left")
-    return joined.select("channel", "stage", "source",
-                         F.coalesce(F.col("accounts"), F.lit(0)).cast("long").alias("accounts"),
-                         F.coalesce(F.col("contacts"), F.lit(0)).cast("long").alias("contacts"))
+    return _filled(cells, grid, ["accounts", "contacts"])
 
 
 def debt_band_distribution(portfolio: DataFrame) -> DataFrame:
