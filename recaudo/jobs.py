@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from . import publish
 from .functions.dates import stamp
 from .plans import (bots, campaigns, contacts, directory, feed, lines, operations, payments, performance, retail,
                     snapshots, summaries)
 from .session import cut_lineage, work_dir
 from .sources import delimited, exports
 from .spec import CampaignSpec
-from .tables import read_table
+from .tables import PORTFOLIO_COLUMNS, read_table
 
 DEFAULT_PARTS = 3
 
@@ -25,26 +26,49 @@ def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return read_table(spark, base_dir, name)
 
 
+# Delivered files ----------------------------------------------------------------
+
+def sms_campaign_file(spark: SparkSession, path: str, root: str, spec: CampaignSpec | None = None) -> DataFrame:
+    """The SMS list of a delivered ';' portfolio file, written to a stamped folder under ``root``.
+
+    Columns are found by the file's header; every one is text and an empty field is NULL.
+    Returns the list as it was written.
+    """
+    spec = (spec or CampaignSpec()).validated()
+    delivered = delimited.scan_delimited(spark, path, PORTFOLIO_COLUMNS)
+    portfolio = delivered.select(*[F.nullif(c, F.lit("")).alias(c) for c in delivered.columns])
+    sms = campaigns.sms_campaign(portfolio, spec)
+    written = delimited.scan_delimited(spark, publish.publish_sms(sms, root, spec))
+    return written.select(*[F.col(c).cast(sms.schema[c].dataType) for c in sms.columns])
+
+
+def payment_folder(spark: SparkSession, path: str, root: str) -> DataFrame:
+    """The payments of a folder of delivered files, also written to one folder per source under ``root``."""
+    found = cut_lineage(payments.read_payment_folder(spark, path))
+    publish.publish_payments(found, root)
+    return found
+
+
 # Campaign lists ---------------------------------------------------------------
 
-def sms_campaign(spark: SparkSession, base_dir: str) -> DataFrame:
-    """SMS send list with default parameters: one row per account and valid mobile, with messages."""
-    return campaigns.sms_campaign(_t(spark, base_dir, "portfolio"))
+def sms_campaign(spark: SparkSession, base_dir: str, spec: CampaignSpec | None = None) -> DataFrame:
+    """SMS send list: one row per account and valid mobile, with messages."""
+    return campaigns.sms_campaign(_t(spark, base_dir, "portfolio"), spec)
 
 
-def sms_campaign_filters(spark: SparkSession, base_dir: str) -> DataFrame:
+def sms_campaign_filters(spark: SparkSession, base_dir: str, spec: CampaignSpec | None = None) -> DataFrame:
     """The portfolio rows every channel may contact, with reference, balance and discount."""
-    return campaigns.sms_campaign_filters(_t(spark, base_dir, "portfolio"))
+    return campaigns.sms_campaign_filters(_t(spark, base_dir, "portfolio"), spec)
 
 
-def email_campaign(spark: SparkSession, base_dir: str) -> DataFrame:
+def email_campaign(spark: SparkSession, base_dir: str, spec: CampaignSpec | None = None) -> DataFrame:
     """E-mail send list: one row per account and cleaned address, in export order."""
-    return campaigns.email_campaign(_t(spark, base_dir, "portfolio"))
+    return campaigns.email_campaign(_t(spark, base_dir, "portfolio"), spec)
 
 
-def ivr_campaign(spark: SparkSession, base_dir: str) -> DataFrame:
+def ivr_campaign(spark: SparkSession, base_dir: str, spec: CampaignSpec | None = None) -> DataFrame:
     """Automated-call list: one row per valid phone across accounts, in dialer order."""
-    return campaigns.ivr_campaign(_t(spark, base_dir, "portfolio"))
+    return campaigns.ivr_campaign(_t(spark, base_dir, "portfolio"), spec)
 
 
 def campaign_preview(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -57,29 +81,29 @@ def new_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
     return campaigns.new_accounts(_t(spark, base_dir, "portfolio"), _t(spark, base_dir, "portfolio_history"))
 
 
-def new_accounts_sms(spark: SparkSession, base_dir: str) -> DataFrame:
+def new_accounts_sms(spark: SparkSession, base_dir: str, spec: CampaignSpec | None = None) -> DataFrame:
     """SMS list of the newly assigned accounts only."""
-    return campaigns.new_accounts_sms(_t(spark, base_dir, "portfolio"), _t(spark, base_dir, "portfolio_history"))
+    return campaigns.new_accounts_sms(_t(spark, base_dir, "portfolio"), _t(spark, base_dir, "portfolio_history"), spec)
 
 
-def bot_multi_phone(spark: SparkSession, base_dir: str) -> DataFrame:
+def bot_multi_phone(spark: SparkSession, base_dir: str, spec: CampaignSpec | None = None) -> DataFrame:
     """Voice-bot rows of three phones for each debtor's lowest eligible account."""
-    return bots.bot_multi_phone(_t(spark, base_dir, "portfolio"))
+    return bots.bot_multi_phone(_t(spark, base_dir, "portfolio"), spec)
 
 
-def bot_multi_phone_all_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+def bot_multi_phone_all_accounts(spark: SparkSession, base_dir: str, spec: CampaignSpec | None = None) -> DataFrame:
     """Voice-bot rows of three phones for every eligible account."""
-    return bots.bot_multi_phone_all_accounts(_t(spark, base_dir, "portfolio"))
+    return bots.bot_multi_phone_all_accounts(_t(spark, base_dir, "portfolio"), spec)
 
 
-def bot_single_phone(spark: SparkSession, base_dir: str) -> DataFrame:
+def bot_single_phone(spark: SparkSession, base_dir: str, spec: CampaignSpec | None = None) -> DataFrame:
     """Single-phone voice-bot list: one row per eligible account and phone."""
-    return bots.bot_single_phone(_t(spark, base_dir, "portfolio"))
+    return bots.bot_single_phone(_t(spark, base_dir, "portfolio"), spec)
 
 
-def person_phone_list(spark: SparkSession, base_dir: str) -> DataFrame:
+def person_phone_list(spark: SparkSession, base_dir: str, spec: CampaignSpec | None = None) -> DataFrame:
     """Every eligible account with its debtor's first six phones."""
-    return bots.person_phone_list(_t(spark, base_dir, "portfolio"))
+    return bots.person_phone_list(_t(spark, base_dir, "portfolio"), spec)
 
 
 def bot_campaign(spark: SparkSession, base_dir: str, spec: CampaignSpec | None = None) -> DataFrame:
@@ -129,6 +153,16 @@ def shared_phone_top(spark: SparkSession, base_dir: str) -> DataFrame:
     return contacts.shared_phone_top(_t(spark, base_dir, "portfolio"), _t(spark, base_dir, "retail"))
 
 
+def phone_call_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each account's phones, the best to call next first."""
+    return contacts.phone_call_ranking(_t(spark, base_dir, "portfolio"), _t(spark, base_dir, "calls"))
+
+
+def unmanaged_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accounts that nobody called or reached in the month of the latest call."""
+    return contacts.unmanaged_accounts(_t(spark, base_dir, "portfolio"), _t(spark, base_dir, "calls"))
+
+
 def approx_distinct_contacts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct valid mobiles per stage and source."""
     return contacts.approx_distinct_contacts(_t(spark, base_dir, "portfolio"))
@@ -151,9 +185,9 @@ def summary_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return summaries.summary_records(_t(spark, base_dir, "portfolio"))
 
 
-def campaign_dashboard_all_channels(spark: SparkSession, base_dir: str) -> DataFrame:
+def campaign_dashboard_all_channels(spark: SparkSession, base_dir: str, spec: CampaignSpec | None = None) -> DataFrame:
     """Accounts and contacts per channel, stage and source."""
-    return summaries.campaign_dashboard_all_channels(_t(spark, base_dir, "portfolio"))
+    return summaries.campaign_dashboard_all_channels(_t(spark, base_dir, "portfolio"), spec)
 
 
 def debt_band_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -226,8 +260,16 @@ def daily_assigned_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def snapshot_day_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row per account and snapshot day, with copy counts."""
-    return snapshots.snapshot_day_table(_t(spark, base_dir, "snapshots"))
+    """Upserts each day's snapshot file into a fresh table and returns it, one row per account and day."""
+    target = work_dir(spark, "snapshot_days")
+    files = _t(spark, base_dir, "snapshots").withColumn("source_file", F.translate("col_57", "/", "-"))
+    snapshots.upsert_snapshot_files(files, target)
+    return snapshots.read_snapshot_table(spark, target)
+
+
+def stage_roll_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accounts and debt per source, first stage of the month and stage on its last day."""
+    return snapshots.stage_roll_rates(_t(spark, base_dir, "snapshots"))
 
 
 # Payments ---------------------------------------------------------------------
@@ -258,6 +300,11 @@ def payments_per_account(spark: SparkSession, base_dir: str) -> DataFrame:
     return payments.payments_per_account(payments.payment_ledger(_payments(spark, base_dir)))
 
 
+def unapplied_payments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payments without account, amount or date, or for an unknown account."""
+    return payments.unapplied_payments(_payments(spark, base_dir), _t(spark, base_dir, "portfolio"))
+
+
 # Operations -------------------------------------------------------------------
 
 def call_effectiveness(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -308,20 +355,24 @@ def split_even_parts(spark: SparkSession, base_dir: str, n: int = DEFAULT_PARTS,
 
 # Streams ----------------------------------------------------------------------
 
+def _any_form(base_dir: str, table: str) -> str:
+    """A pattern for a file stream that matches a table stored as one file or as a folder."""
+    return f"{base_dir.rstrip('/')}/{table}.parque[t]"
+
+
 def call_results_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """The call summary kept by the streaming job, fed with the calls table's files."""
     from .streaming.calls import run_call_results_stream
     folder = work_dir(spark, "call_stream")
-    return run_call_results_stream(spark, base_dir, f"{folder}/checkpoint", f"{folder}/summary",
-                                   glob="calls.parquet", max_files_per_trigger=1)
+    return run_call_results_stream(spark, _any_form(base_dir, "calls"), f"{folder}/checkpoint", f"{folder}/summary")
 
 
 def payment_stream_consolidation(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ledger kept by the streaming job, fed with the four payment tables' files."""
     from .streaming.payments import run_payment_stream
     folder = work_dir(spark, "payment_stream")
-    sources = {t[0]: (base_dir, f"{t[0]}.parquet") for t in payments.PAYMENT_LAYOUTS}
-    return run_payment_stream(spark, sources, f"{folder}/checkpoint", f"{folder}/rows", max_files_per_trigger=1)
+    sources = {t[0]: (_any_form(base_dir, t[0]), None) for t in payments.PAYMENT_LAYOUTS}
+    return run_payment_stream(spark, sources, f"{folder}/checkpoint", f"{folder}/rows")
 
 
 # Further lists -----------------------------------------------------------------

@@ -36,7 +36,7 @@ def publish_email(email: DataFrame, root: str, spec: CampaignSpec) -> str:
                            columns=_columns_without(email, "pos"))
 
 
-def publish_ordered(rows: DataFrame, root: str, prefix: str, as_of: datetime, parts: int = 1) -> str:
+def publish_ordered(rows: DataFrame, root: str, prefix: str, as_of: datetime, parts: int | None = None) -> str:
     """Any list with ``pos`` as ``<root>/<prefix><stamp>`` ordered parts (IVR, bots)."""
     path = f"{root.rstrip('/')}/{prefix}{stamp(as_of)}"
     return write_delimited(rows, path, parts=parts, order=[F.col("pos")], columns=_columns_without(rows, "pos"))
@@ -49,12 +49,12 @@ def publish_assignment_sheets(loaded: DataFrame, root: str, as_of: datetime) ->
     return write_by_class(loaded, SHEET_COLUMN, path)
 
 
-def publish_line_branches(lines: DataFrame, root: str, parts: int = 1) -> str:
+def publish_line_branches(lines: DataFrame, root: str, parts: int | None = None) -> str:
     """Valid and repaired lines, each branch in its own folder (``estado=...``), one pass."""
     return write_delimited(lines, f"{root.rstrip('/')}/Lineas", parts=parts, partition_by=["estado"])
 
 
-def publish_stamped(rows: DataFrame, root: str, prefix: str, as_of: datetime, parts: int = 1) -> str:
+def publish_stamped(rows: DataFrame, root: str, prefix: str, as_of: datetime, parts: int | None = None) -> str:
     """``<root>/<prefix><stamp>`` with ``parts`` ';' header files (new accounts, lists)."""
     return write_delimited(rows, f"{root.rstrip('/')}/{prefix}{stamp(as_of)}", parts=parts)
 
@@ -64,13 +64,10 @@ def publish_single_file(rows: DataFrame, path: str, sep: str = ";") -> str:
     return write_delimited(rows, path, parts=1, sep=sep)
 
 
-def publish_repaired_feed(repaired: DataFrame, root: str) -> tuple[str, str]:
-    """Accepted records as the repaired feed, rejected ones in a quarantine folder."""
-    base = root.rstrip("/")
+def publish_repaired_feed(repaired: DataFrame, root: str) -> str:
+    """Accepted and rejected records of the repaired feed, each in a folder of its own, in one pass."""
     columns = [c for c in repaired.columns if c != "accepted"]
-    good = write_delimited(repaired.filter(F.col("accepted")), f"{base}/repaired", columns=columns)
-    bad = write_delimited(repaired.filter(~F.col("accepted")), f"{base}/quarantine", columns=columns)
-    return good, bad
+    return write_delimited(repaired, f"{root.rstrip('/')}/repaired", columns=columns, partition_by=["accepted"])
 
 
 def publish_payments(consolidated: DataFrame, root: str) -> str:

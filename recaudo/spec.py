@@ -23,6 +23,7 @@ class CampaignSpec:
     ``sources`` match ``origen`` exactly. ``lo``/``hi`` bound the pre-discount balance.
     ``discount_mode`` keeps accounts with (``Con Descuento``) or without (``Sin
     Descuento``) a discount, or all (None). ``due_date`` keeps one due date.
+    ``parts`` fixes the number of output files, which otherwise follows the data.
     ``as_of`` is the send time printed on the list and in folder names. ``plan`` keeps one
     commercial plan (for example ``Equipo``) when given.
     """
@@ -37,7 +38,7 @@ class CampaignSpec:
     channel: str = "SMS_NORMAL"
     phone_class: str | None = None
     brand: str = DEFAULT_BRAND
-    parts: int = 1
+    parts: int | None = None
     plan: str | None = None
 
     def validated(self) -> "CampaignSpec":
@@ -53,7 +54,7 @@ class CampaignSpec:
             raise ValueError(f"unknown channel {self.channel!r}")
         if self.phone_class not in PHONE_CLASSES:
             raise ValueError(f"unknown phone class {self.phone_class!r}")
-        if not 1 <= self.parts <= 50:
+        if self.parts is not None and not 1 <= self.parts <= 50:
             raise ValueError("parts must be between 1 and 50")
         return self
 

@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 from ..plans.operations import CALL_PRODUCTS, EFFECTIVE, effectiveness
 from ..tables import CALLS_SCHEMA
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+#: Keeps the calls already seen on the executors' disks, as they grow with the stream.
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def call_rows_stream(spark: SparkSession, source: str, glob: str | None = None,
                      max_files_per_trigger: int | None = None) -> DataFrame:
@@ -51,9 +55,14 @@ def run_call_results_stream(spark: SparkSession, source: str, checkpoint: str, t
                             late_horizon: str | None = None) -> DataFrame:
     """Process every file available under ``source`` and return the current summary."""
     agg = effectiveness_stream(call_rows_stream(spark, source, glob, max_files_per_trigger), late_horizon)
-    query = (agg.writeStream.outputMode("complete").foreachBatch(_overwrite(target))
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ON_DISK)
+    try:
+        query = (agg.writeStream.outputMode("complete").foreachBatch(_overwrite(target))
+                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+        query.awaitTermination()
+    finally:
+        spark.conf.set(STATE_STORE, before)
     return read_call_summary(spark, target)
 
 

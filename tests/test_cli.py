@@ -6,7 +6,25 @@ import sys
 def test_command_line_runs_a_job(scratch):
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    out = subprocess.run([sys.executable, "-m", "recaudo", "marks_extract", "--data", base, "--out", f"{scratch}/m"],
+    out = subprocess.run([sys.executable, "-m", "recaudo", "marks_extract", "--data", base, "--out", scratch,
+                          "--as-of", "2026-01-31T08:05"],
                          cwd=root, capture_output=True, text=True, timeout=600)
     assert out.returncode == 0, out.stderr[-2000:]
-    assert any(name.endswith(".csv") for name in os.listdir(f"{scratch}/m"))
+    assert any(name.endswith(".csv") for name in os.listdir(f"{scratch}/marks_extract_20260131_0805"))
+
+
+def test_a_campaign_from_a_delivered_file(spark, sf001, scratch):
+    from recaudo import jobs
+    from recaudo.__main__ import main
+    from recaudo.sources.delimited import scan_delimited, write_delimited
+    from recaudo.spec import CampaignSpec
+    from recaudo.tables import read_table
+    portfolio = read_table(spark, sf001, "portfolio")
+    write_delimited(portfolio.select(*portfolio.columns[::-1]), f"{scratch}/in")
+    main(["sms_campaign_file", "--data", f"{scratch}/in", "--out", scratch, "--stages", "30,castigo", "--sources", "BSCS,RR",
+          "--lo", "20000", "--as-of", "2026-01-31T08:05"])
+    written = scan_delimited(spark, f"{scratch}/SMS_MULTIMARCA_20260131_0805")
+    wanted = jobs.sms_campaign(spark, sf001, CampaignSpec(stages=("30", "castigo"), sources=("BSCS", "RR"), lo=20_000))
+    key = ["Cuenta_Next", "Dato_Contacto", "DEUDA_REAL", "Rango"]
+    assert written.count() > 0 and sorted(map(str, written.select(key).distinct().collect())) == sorted(
+        str(r).replace(f"DEUDA_REAL={r.DEUDA_REAL}", f"DEUDA_REAL='{r.DEUDA_REAL}'") for r in wanted.select(key).collect())

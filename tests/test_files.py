@@ -102,8 +102,8 @@ def test_payment_folder_routing_matches_tables(spark, sf001, scratch):
             _write_delimited_file(os.path.join(sub, name), [account, amount, date], rows, sep)
     # A made-up file of no known layout is ignored.
     _write_delimited_file(os.path.join(root, "NOTAS_20260101.csv"), ["x"], [("1",)], ",")
-    got = payments.consolidate_payments(payments.read_payment_folder(spark, root))
-    expected = payments.consolidate_payments(tables)
+    got = payments.read_payment_folder(spark, root)
+    expected = payments.consolidate_payments(tables).withColumn("CUENTA", F.nullif("CUENTA", F.lit("")))
     ok, detail = same_multiset(rows_of(got), rows_of(expected))
     assert ok, detail
 

@@ -36,16 +36,18 @@ def test_hot_keys_combine_map_side(spark, sf001):
     from recaudo.plans.campaigns import ivr_rows
     from recaudo.tables import read_table
     plan = plan_of(ivr_rows(read_table(spark, sf001, "portfolio")))
-    assert "partial_min_by" in plan
+    assert "partial_min(" in plan
     plan = plan_of(jobs.person_phone_list(spark, sf001))
     assert "WindowGroupLimit" in plan and "Partial" in plan
     plan = plan_of(jobs.daily_presence(spark, sf001))
     assert "partial_bit_or" in plan
 
 
-def test_only_bounded_broadcasts(spark, sf001):
-    plan = plan_of(jobs.summary_accounts(spark, sf001))
-    assert "BroadcastExchange" in plan
+def test_dashboards_read_the_portfolio_once(spark, sf001):
+    for name in ("summary_accounts", "summary_debt"):
+        plan = plan_of(getattr(jobs, name)(spark, sf001))
+        assert plan.count("Scan parquet") // 2 == 1 and "BroadcastExchange" not in plan, name
+    assert plan_of(jobs.line_validation(spark, sf001)).count("Scan parquet") // 2 == 1
 
 
 def test_legacy_dialer_layout(spark, sf001):
