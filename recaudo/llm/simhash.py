@@ -33,8 +33,9 @@ from .unions import merge_links
 
 BITS = 64
 SEED = 42
-#: Node pairs that the trie join takes a step down at once.
-FRONTIER = 1 << 18
+#: Node pairs that the trie join takes a step down at once, and pairs of values below a node
+#: pair from which on comparing them all is cheaper than another step.
+FRONTIER, LEAF = 1 << 18, 1 << 14
 
 
 def fingerprint(text: bytes, shingle: int = 3) -> int:
@@ -88,7 +89,7 @@ def trie_pairs(values: np.ndarray, groups: np.ndarray, distance: int) -> Iterato
         a, a_end, b, b_end, error = nodes
         nodes = nodes[:, (a_end > a) & (b_end > b) & (error <= distance) & ((a != b) | (a_end - a > 1))]
         a, a_end, b, b_end, error = nodes
-        small = ((a_end - a) * (b_end - b) <= 64) | (bit < 0)
+        small = ((a_end - a) * (b_end - b) <= LEAF) | (bit < 0)
         if small.any():
             yield _compared(values, nodes[:4, small], distance)
             nodes = nodes[:, ~small]
@@ -96,8 +97,8 @@ def trie_pairs(values: np.ndarray, groups: np.ndarray, distance: int) -> Iterato
         if not nodes.shape[1]:
             continue
         one, above = np.uint64(1 << bit), np.uint64((1 << BITS) - (1 << bit))
-        a_mid = np.searchsorted(values, (values[a] & above) | one)
-        b_mid = np.searchsorted(values, (values[b] & above) | one)
+        # Within leading bits that a whole group shares, the split lies at one of its ends.
+        a_mid, b_mid = (np.clip(np.searchsorted(values, (values[x] & above) | one), x, end) for x, end in ((a, a_end), (b, b_end)))
         twins = a == b
         crossed = np.stack([a_mid, a_end, b, b_mid, error + 1])[:, ~twins]
         todo.append((bit - 1, np.concatenate([
@@ -106,14 +107,20 @@ def trie_pairs(values: np.ndarray, groups: np.ndarray, distance: int) -> Iterato
 
 
 def _compared(values: np.ndarray, nodes: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs below each node pair that differ in at most ``distance`` bits."""
     a, a_end, b, b_end = nodes
     width = b_end - b
     size = (a_end - a) * width
+    few = size <= 64
+    found = [(r + i, s + j) for r, r_end, s, s_end in nodes[:, ~few].T.tolist()
+             for i, j in [np.nonzero(np.bitwise_count(values[r:r_end, None] ^ values[s:s_end]) <= distance)]]
+    a, b, width, size = a[few], b[few], width[few], size[few]
     node = np.repeat(np.arange(len(size)), size)
     within = np.arange(len(node)) - np.repeat(np.cumsum(size) - size, size)
     i, j = a[node] + within // width[node], b[node] + within % width[node]
-    near = (i < j) & (np.bitwise_count(values[i] ^ values[j]) <= distance)
-    return i[near], j[near]
+    near = np.bitwise_count(values[i] ^ values[j]) <= distance
+    i, j = (np.concatenate(x) for x in zip((i[near], j[near]), *found))
+    return i[i < j], j[i < j]
 
 
 def _blocks(distance: int) -> list[tuple[int, int]]:

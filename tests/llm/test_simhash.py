@@ -19,9 +19,10 @@ def test_fingerprint_is_the_majority_of_shingle_bits(prose):
         assert simhash.fingerprint(text.encode()) == plain_fingerprint(text)
 
 
-@pytest.mark.parametrize("frontier", [64, 1 << 18])
-def test_trie_join_finds_every_pair(monkeypatch, frontier):
+@pytest.mark.parametrize("frontier, leaf", [(64, 1), (64, 500), (1 << 18, 1), (1 << 18, 1 << 14)])
+def test_trie_join_finds_every_pair(monkeypatch, frontier, leaf):
     monkeypatch.setattr(simhash, "FRONTIER", frontier)
+    monkeypatch.setattr(simhash, "LEAF", leaf)
     draw = np.random.default_rng(1)
     centres = draw.integers(0, 2**63, 20, np.uint64)
     flips = np.bitwise_or.reduce(np.uint64(1) << draw.integers(0, 64, (1500, 4), np.uint64), axis=1)
@@ -31,6 +32,17 @@ def test_trie_join_finds_every_pair(monkeypatch, frontier):
     assert found == set(zip(*(x.tolist() for x in np.nonzero(near)))) and found
 
 
+def test_trie_join_stays_within_groups(monkeypatch):
+    monkeypatch.setattr(simhash, "LEAF", 4)
+    draw = np.random.default_rng(3)
+    values = np.unique(draw.integers(0, 2**9, 400, np.uint64) << np.uint64(55) | draw.integers(0, 2**7, 400, np.uint64))
+    key = values >> np.uint64(58)
+    groups = np.concatenate(([0], np.flatnonzero(np.diff(key)) + 1, [len(values)]))
+    found = [p for i, j in simhash.trie_pairs(values, groups, 2) for p in zip(i.tolist(), j.tolist())]
+    near = np.triu((np.bitwise_count(values[:, None] ^ values[None, :]) <= 2) & (key[:, None] == key[None, :]), 1)
+    assert sorted(found) == sorted(zip(*(x.tolist() for x in np.nonzero(near))))
+
+
 @pytest.mark.parametrize("max_group", [7, 500_000])
 def test_links_connect_the_same_values_as_all_pairs(spark, max_group):
     draw = np.random.default_rng(2)
