@@ -16,6 +16,7 @@ Any block can be read without the others.
 from __future__ import annotations
 
 import json
+import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -41,42 +42,56 @@ BLOCKS = ("part int, ahead long, docs array<long>, text_hashes array<long>, leng
           "states binary, offsets array<int>, words binary, crc long")
 
 
+#: Byte-level models write each byte as a letter: itself where it is visible, else from 256 on.
+HIDDEN_BYTES = [*range(33), *range(127, 161), 173]
+BYTE_LETTERS = {byte: 256 + k for k, byte in enumerate(HIDDEN_BYTES)}
+
+
 # Token ids ----------------------------------------------------------------------
 
+def id_format(tokenizer_json: str, end_id: int) -> str:
+    """The narrowest of two little-endian integer formats that holds every id."""
+    return "H" if max(Tokenizer.from_str(tokenizer_json).get_vocab_size(), end_id + 1) <= 1 << 16 else "I"
+
+
 class Encoder:
-    """Ids of whole UTF-8 texts, for a tokenizer that lower-cases words and never joins them.
+    """Ids of whole UTF-8 texts, for a byte-level tokenizer that lower-cases and never joins words.
 
     A tokenizer file names the pattern by which it cuts text into pieces. Each distinct piece
-    goes through the tokenizer once; words, and texts from them, are put together from there.
+    goes through the tokenizer's model once; words, and texts from them, are put together
+    from there.
     """
 
     def __init__(self, tokenizer_json: str, end_id: int):
-        self.tokenizer, self.end = Tokenizer.from_str(tokenizer_json), np.uint32(end_id).tobytes()
+        self.tokenizer, self.format = Tokenizer.from_str(tokenizer_json), id_format(tokenizer_json, end_id)
         self.pattern = regex.compile(json.loads(tokenizer_json)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self.end, self.model = self._stored([end_id]), self.tokenizer.model
         self.words: dict[bytes, bytes] = {}
         self.pieces: dict[str, bytes] = {}
 
-    def _cut(self, word: bytes) -> list[str]:
+    def _stored(self, ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}{self.format}", *ids)
+
+    def _piece(self, piece: str) -> bytes:
+        plain = piece.encode().decode("latin-1").translate(BYTE_LETTERS)
+        ids = self.pieces[piece] = self._stored([t.id for t in self.model.tokenize(plain)])
+        return ids
+
+    def _word(self, word: bytes) -> bytes:
         text = word.decode()
         # The tokenizer looks for special tokens before it lower-cases, composes characters
         # first, and lower-cases these two letters without regard to their place.
         if "<|" in text or "\u03a3" in text or "\u0130" in text or not is_normalized("NFC", text):
-            return [text]
-        return self.pattern.findall(text.lower())
+            return self._stored(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        return b"".join([self.pieces.get(p) or self._piece(p) for p in self.pattern.findall(text.lower())])
 
     def __call__(self, texts: list[bytes]) -> list[bytes]:
         split = [t.split() for t in texts]
-        used = set(chain.from_iterable(split))
         if len(self.words) > KNOWN_WORDS // 4:
             self.words = {}
-        cut = {w: self._cut(w) for w in used if w not in self.words}
-        needed = set(chain.from_iterable(cut.values()))
         if len(self.pieces) > KNOWN_WORDS:
-            self.pieces = {p: self.pieces[p] for p in needed if p in self.pieces}
-        new = [p for p in needed if p not in self.pieces]
-        coded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.pieces.update(zip(new, [np.array(c.ids, "<u4").tobytes() for c in coded]))
-        self.words.update((w, b"".join(map(self.pieces.__getitem__, pieces))) for w, pieces in cut.items())
+            self.pieces = {}
+        self.words.update([(w, self._word(w)) for w in set(chain.from_iterable(split)) if w not in self.words])
         return [b"".join(map(self.words.__getitem__, words)) + self.end for words in split]
 
 
@@ -87,7 +102,7 @@ def encoder(tokenizer_json: str, end_id: int) -> Encoder:
 
 
 def token_ids(docs: DataFrame, tokenizer_json: str, end_id: int = 1) -> DataFrame:
-    """(id, text_hash, ids) of every row: little-endian 32-bit ids, with ``end_id`` last."""
+    """(id, text_hash, ids) of every row: ids in their ``id_format``, with ``end_id`` last."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer_json, end_id)
         for batch in batches:
@@ -103,12 +118,12 @@ def token_ids(docs: DataFrame, tokenizer_json: str, end_id: int = 1) -> DataFram
 
 # Shared frequencies -------------------------------------------------------------
 
-def count_ids(tokens: DataFrame) -> DataFrame:
-    """(token, n) over all ``tokens``; each task sends one row for each id it has."""
+def count_ids(tokens: DataFrame, form: str) -> DataFrame:
+    """(token, n) over all ``tokens``, whose ids have the format ``form``; each task sends one row for each id it has."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            counts = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u4"))
+            counts = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), f"<{form}"))
             total = np.pad(total, (0, max(0, len(counts) - len(total))))
             total[:len(counts)] += counts
         seen = np.flatnonzero(total)
@@ -189,11 +204,11 @@ def decode_block(n: int, states: np.ndarray, offsets: np.ndarray, words: np.ndar
     return out.reshape(-1)[:n]
 
 
-def _packed(docs: list[tuple[int, int, bytes]], part: int, ahead: int, table: Table) -> pa.RecordBatch:
-    ids = np.frombuffer(b"".join(d[2] for d in docs), "<u4")
+def _packed(docs: list[tuple[int, int, np.ndarray]], part: int, ahead: int, table: Table) -> pa.RecordBatch:
+    ids = np.concatenate([d[2] for d in docs])
     states, offsets, words = encode_block(ids, table)
     states, words = states.tobytes(), words.tobytes()
-    row = [part, ahead, [d[0] for d in docs], [d[1] for d in docs], [len(d[2]) // 4 for d in docs],
+    row = [part, ahead, [d[0] for d in docs], [d[1] for d in docs], [len(d[2]) for d in docs],
            states, offsets.tolist(), words, zlib.crc32(words, zlib.crc32(states))]
     types = [pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary(), pa.list_(pa.int32()), pa.binary(), pa.int64()]
     names = [c.split()[0] for c in BLOCKS.split(", ")]
@@ -209,7 +224,8 @@ def write_tokens(docs: DataFrame, tokenizer_json: str, folder: str, end_id: int
     spark, stored = docs.sparkSession, work_dir(docs.sparkSession, "tokens")
     token_ids(docs, tokenizer_json, end_id).write.parquet(stored)
     tokens = spark.read.schema("id long, text_hash long, ids binary").parquet(stored)
-    counts = np.array(count_ids(tokens).orderBy("token").collect(), np.int64).reshape(-1, 2)
+    form = id_format(tokenizer_json, end_id)
+    counts = np.array(count_ids(tokens, form).orderBy("token").collect(), np.int64).reshape(-1, 2)
     shares = slots(counts[:, 1])
     frequencies = [(int(a), int(b)) for a, b in zip(counts[:, 0], shares)]
     spark.createDataFrame(frequencies, "token long, share long").coalesce(1).write.parquet(f"{folder}/frequencies")
@@ -218,9 +234,9 @@ def write_tokens(docs: DataFrame, tokenizer_json: str, folder: str, end_id: int
         table, part, ahead = Table(counts[:, 0], shares), TaskContext.get().partitionId(), 0
         held, size = [], 0
         for batch in batches:
-            for doc in zip(*(c.to_pylist() for c in batch.columns)):
-                held.append(doc)
-                size += len(doc[2]) // 4
+            for doc_id, text_hash, ids in zip(*(c.to_pylist() for c in batch.columns)):
+                held.append((doc_id, text_hash, np.frombuffer(ids, f"<{form}")))
+                size += len(held[-1][2])
                 if size >= BLOCK_IDS:
                     yield _packed(held, part, ahead, table)
                     held, size, ahead = [], 0, ahead + size

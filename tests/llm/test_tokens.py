@@ -20,8 +20,8 @@ def tokenizer_json():
 def test_words_one_by_one_give_the_ids_of_the_whole_text(tokenizer_json, prose):
     whole, encode = Tokenizer.from_str(tokenizer_json), tokens.Encoder(tokenizer_json, 1)
     for text in ["", "...'s 'tis rock'n'roll'd O'T '' ''s \u2167\u2177 \u24b6, x\u0130, \u0130", "It's  we'll\n\t DON'T", "é ́x a b c", "<|endoftext|> x<|startoftext|>y", "ΟΔΥΣΣΕΥΣ Σ İI K",
-                 "漢字🙂 a‍b \x00\x1f\x85", "1234 #$%", prose(500)]:
-        assert np.frombuffer(encode([text.encode()])[0], "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids + [1]
+                 "".join(map(chr, range(33, 700))), "漢字🙂 a‍b \x00\x1f\x85", "1234 #$%", prose(500)]:
+        assert np.frombuffer(encode([text.encode()])[0], "<u2").tolist() == whole.encode(text, add_special_tokens=False).ids + [1]
 
 
 @pytest.mark.parametrize("n", [1, 2, 511, 512, 513, 512 * 128, 512 * 128 + 1, 200_000])
