@@ -11,7 +11,7 @@ documents.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from datetime import date
 from functools import lru_cache
 from hashlib import blake2b
@@ -34,10 +34,13 @@ PATTERNS = {
     "iban": r"\b[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
     "date": r"(?<![\w./-])(?:\d{4}-\d\d-\d\d|\d\d[/.]\d\d[/.]\d{4})(?![\w/-]|\.\d)",
     "ip": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)",
-    "card": r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])",
-    "phone": r"(?<![\w(+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]?\d{4}(?![\w-])|(?<!\w)\+\d{8,15}(?!\w)",
+    "card": r"(?<!\w)(?<!\D-)\d(?:[ -]?\d){12,18}(?!\w|-[^\W\d])",
+    # Three groups of four digits with a fourth beside them are no phone.
+    "phone": r"(?<![\w(+])(?!(?:\d{4}[ -]){3}\d{4}(?!\d))(?!(?<=\d{4}[ -])(?:\d{4}[ -]){2}\d{4}(?!\d))(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]?\d{4}(?![\w-])|(?<!\w)\+\d{8,15}(?!\w)",
     "ssn": r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])",
 }
+#: How the numbers of card issuers start.
+ISSUED = re.compile(r"4|5|6|3[04-9]|2[2-7]")
 #: A text without any of these holds none of the above.
 SIGNS = re.compile(r"[\d@]|(?i:password|passwd|secret|token|key)")
 
@@ -127,7 +130,8 @@ def pseudonym(kind: str, value: str, key: bytes) -> str | None:
         number = permuted(int.from_bytes(bytes(map(int, value.split(".")))), 2**32, key)
         return ".".join(map(str, number.to_bytes(4)))
     if kind == "card":
-        return value[0] + _spelled(value[1:], key, lambda x: luhn(value[0] + x)) if luhn(value) else None
+        valid = sum(c.isdigit() for c in value) >= 13 and luhn(value)
+        return value[0] + _spelled(value[1:], key, lambda x: luhn(value[0] + x)) if valid else None
     if kind == "phone":
         code = re.match(r"\+\d{1,3}(?=[ .(-])[ .-]?|\+\d|", value).end()
         rest = value[code:]
@@ -135,24 +139,56 @@ def pseudonym(kind: str, value: str, key: bytes) -> str | None:
     return _spelled(value, key)
 
 
+def _readings(kind: str, match: re.Match) -> Iterator[str]:
+    """The match and, for numbers written in groups, what is left as its last groups go.
+
+    Other numbers may stand right behind a card or account number, or before it. A part of such
+    a row of digits is read as a card only if it starts like one, since every tenth number has a
+    right check digit.
+    """
+    value, start = match[0], match.start()
+    inside = kind == "card" and re.fullmatch(r"\d[ -]", match.string[max(start - 2, 0):start])
+    if not inside or ISSUED.match(value):
+        yield value
+    if kind == "iban" or kind == "card" and ISSUED.match(value):
+        for gap in reversed(list(re.finditer("[ -]", value))):
+            yield value[:gap.start()]
+
+
 def replacer(key: bytes) -> Callable[[str | None], tuple[str | None, int]]:
     """A function that returns a text with pseudonyms, and their number."""
-    pattern = re.compile("|".join(f"(?P<{kind}>{p})" for kind, p in PATTERNS.items()))
-    without_mail = re.compile("|".join(f"(?P<{kind}>{p})" for kind, p in PATTERNS.items() if kind != "email"))
+    kinds = {kind: re.compile(p) for kind, p in PATTERNS.items()}
+    pattern = re.compile("|".join(f"(?:{p})" for p in PATTERNS.values()))
+    without_mail = re.compile("|".join(f"(?:{p})" for kind, p in PATTERNS.items() if kind != "email"))
     known = lru_cache(1 << 16)(lambda kind, value: pseudonym(kind, value, key))
 
+    def cut_card(text: str, start: int, value: str) -> bool:
+        """Whether a card number starts inside ``value`` and ends behind it."""
+        starts = [start + gap.end() for gap in re.finditer("[ -]", value)]
+        cards = [(k, match) for k in starts if (match := kinds["card"].match(text, k))]
+        return any(k + len(x) > start + len(value) and known("card", x) for k, match in cards for x in _readings("card", match))
+
+    def read(text: str, start: int) -> tuple[int, str] | None:
+        """The end and the pseudonym of the first valid value that starts at ``start``."""
+        for kind, form in kinds.items():
+            if match := form.match(text, start):
+                for value in _readings(kind, match):
+                    new = known(kind, value)
+                    if new is not None and not (kind in ("card", "phone") and cut_card(text, start, value)):
+                        return start + len(value), new
+        return None
+
     def replace(text: str | None) -> tuple[str | None, int]:
         if not text or not SIGNS.search(text):
             return text, 0
-        found = 0
-
-        def put(match: re.Match) -> str:
-            nonlocal found
-            new = known(match.lastgroup, match[0])
-            found += new is not None
-            return match[0] if new is None else new
-
-        return (pattern if "@" in text else without_mail).sub(put, text), found
+        search = (pattern if "@" in text else without_mail).search
+        parts, done, at = [], 0, 0
+        while match := search(text, at):
+            at = match.start() + 1
+            if value := read(text, match.start()):
+                parts += text[done:match.start()], value[1]
+                done = at = value[0]
+        return "".join([*parts, text[done:]]), len(parts) // 2
 
     return replace
 

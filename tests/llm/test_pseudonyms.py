@@ -43,6 +43,19 @@ def test_other_text_stays():
     assert replacer(KEY)("7" * 200_000) == ("7" * 200_000, 0)
 
 
+#: Made-up values for the test, each in brackets, with other digits around them.
+CROWDED = ["[4111 1111 1111 1111] 12/27", "[4111-1111-1111-1111]-123", "[4111111111111111] 123", "[3782 822463 10005] 1227 1234", "77 [4111 1111 1111 1111]", "2024 [4111 1111 1111 1111]",
+           "[212 555 0198] 10001", "12345 [2024-01-15]", "[219-09-9999] 12346", "[ES91 2100 0418 4502 0005 1332] 2024", "[GB82 WEST 1234 5698 7654 32] BIC"]
+
+
+@pytest.mark.parametrize("text", CROWDED)
+def test_a_value_is_found_next_to_other_digits(text):
+    before, value, after = re.split(r"[\[\]]", text)
+    new, found = replacer(KEY)(before + value + after)
+    assert found == 1 and new.startswith(before) and new.endswith(after)
+    assert value != new[len(before):len(new) - len(after)] and shape(new) == shape(before + value + after)
+
+
 def test_odd_rows_and_clashing_columns(docs_of):
     docs = docs_of([*ODD, (11, VALUES["email"])]).withColumnRenamed("lang", "new")
     found = pseudonymise(docs, KEY, count="replaced")
