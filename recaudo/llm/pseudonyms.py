@@ -30,7 +30,9 @@ FIRST_DAY, DAYS = date(1900, 1, 1).toordinal(), 365 * 200
 #: What is looked for, by kind. Every pattern starts where no word or number is under way.
 PATTERNS = {
     "email": r"(?<![\w.+%-])[\w.+%-]{1,64}@[\w-]+(?:\.[\w-]+)+",
-    "secret": r"(?i:\b(?:password|passwd|secret|token|api[_-]?key)\b\s{0,3}[=:]\s{0,3}[\"']?)[\w+/-]{8,512}",
+    "secret": r"(?i:\b(?:password|passwd|secret|token|api[_-]?key)\b\s{0,3}[=:]\s{0,3})"
+              # In quotes up to the closing one, else up to white space or a quote that closes what is around it.
+              r"(?:\"(?:[^\"\\\n]|\\.){8,}(?=\")|'(?:[^'\\\n]|\\.){8,}(?=')|[\"']?(?:[^\s\"']|[\"'](?![\s,;:)\]}>]|$)){8,})",
     "iban": r"\b[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
     "date": r"(?<![\w./-])(?:\d{4}-\d\d-\d\d|\d\d[/.]\d\d[/.]\d{4})(?![\w/-]|\.\d)",
     "ip": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)",
@@ -39,6 +41,10 @@ PATTERNS = {
     "phone": r"(?<![\w(+])(?!(?:\d{4}[ -]){3}\d{4}(?!\d))(?!(?<=\d{4}[ -])(?:\d{4}[ -]){2}\d{4}(?!\d))(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]?\d{4}(?![\w-])|(?<!\w)\+\d{8,15}(?!\w)",
     "ssn": r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])",
 }
+#: Longer secrets are permuted in pieces of so many characters, which the network mixes in full.
+PIECE = 64
+#: Longer values are not remembered.
+REMEMBERED = 512
 #: How the numbers of card issuers start.
 ISSUED = re.compile(r"4|5|6|3[04-9]|2[2-7]")
 #: A text without any of these holds none of the above.
@@ -76,6 +82,16 @@ def _spelled(text: str, key: bytes, valid: Callable[[str], bool] = lambda _: Tru
     return spell(permuted(number, size, key, lambda n: valid(spell(n)))) if size > 1 else text
 
 
+def _spelled_in_pieces(text: str, key: bytes) -> str:
+    """``text`` spelled anew piece by piece, each under a key that depends on all before it."""
+    out = []
+    for k in range(0, len(text), PIECE):
+        piece = text[k:k + PIECE]
+        out.append(_spelled(piece, key))
+        key = blake2b(piece.encode(), key=key).digest()
+    return "".join(out)
+
+
 def luhn(text: str) -> bool:
     """Whether the digits of ``text`` end in the right check digit of a card number."""
     digits = [int(c) for c in reversed(text) if c.isdigit()]
@@ -118,7 +134,7 @@ def pseudonym(kind: str, value: str, key: bytes) -> str | None:
         return f"{_spelled(name, key)}@{domain}"
     if kind == "secret":
         named = re.match(r"\w+(?:-\w+)?\s*[=:]\s*[\"']?", value).end()
-        return value[:named] + _spelled(value[named:], key)
+        return value[:named] + _spelled_in_pieces(value[named:], key)
     if kind == "iban":
         return value[:2] + _spelled(value[2:], key, lambda x: iban(value[:2] + x)) if iban(value) else None
     if kind == "date":
@@ -160,7 +176,10 @@ def replacer(key: bytes) -> Callable[[str | None], tuple[str | None, int]]:
     kinds = {kind: re.compile(p) for kind, p in PATTERNS.items()}
     pattern = re.compile("|".join(f"(?:{p})" for p in PATTERNS.values()))
     without_mail = re.compile("|".join(f"(?:{p})" for kind, p in PATTERNS.items() if kind != "email"))
-    known = lru_cache(1 << 16)(lambda kind, value: pseudonym(kind, value, key))
+    remembered = lru_cache(1 << 16)(lambda kind, value: pseudonym(kind, value, key))
+
+    def known(kind: str, value: str) -> str | None:
+        return remembered(kind, value) if len(value) <= REMEMBERED else pseudonym(kind, value, key)
 
     def cut_card(text: str, start: int, value: str) -> bool:
         """Whether a card number starts inside ``value`` and ends behind it."""

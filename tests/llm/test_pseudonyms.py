@@ -56,6 +56,21 @@ def test_a_value_is_found_next_to_other_digits(text):
     assert value != new[len(before):len(new) - len(after)] and shape(new) == shape(before + value + after)
 
 
+@pytest.mark.parametrize("text", [
+    # Made-up secrets for the test.
+    "token = [eyJhbGciOiJI.eyJzdWIiOiIx.SflKxwRJSMeK] end", "password: [p4$s!w0rd#with.signs] end", "password='[two words, 1 dot.]' end",
+    "password=[it's1longer2word] end", "(secret: \"[abc\\\"defghijk]\")", "'api_key=[b7db7aa4.5fcc7830]', end", f"api_key=[{'k3Yz' * 175}] end",
+    f"api_key=[{'Ab9' * 40_000}]"])
+def test_a_secret_is_replaced_to_its_end(text):
+    before, value, after = re.split(r"[\[\]]", text)
+    new, found = replacer(KEY)(before + value + after)
+    assert found == 1 and new.startswith(before) and new.endswith(after) and shape(new) == shape(before + value + after)
+    changed = new[len(before):len(new) - len(after)]
+    plain = [k for k, c in enumerate(value) if c.isalnum()]
+    assert sum(changed[k] == value[k] for k in plain) < len(plain) / 3
+    assert all(changed[k:k + 12] != value[k:k + 12] for k in range(len(value) - 11))
+
+
 def test_odd_rows_and_clashing_columns(docs_of):
     docs = docs_of([*ODD, (11, VALUES["email"])]).withColumnRenamed("lang", "new")
     found = pseudonymise(docs, KEY, count="replaced")
