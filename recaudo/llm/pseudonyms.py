@@ -105,14 +105,16 @@ def iban(text: str) -> bool:
 
 
 def _day(text: str) -> tuple[date, str] | None:
+    """The day that ``text`` names and how it is written: day first where that can be."""
     mark = text[2] if text[2] in "/." else "-"
-    form = "%Y-%m-%d" if mark == "-" else f"%d{mark}%m{mark}%Y"
-    parts = [int(x) for x in text.split(mark)]
-    try:
-        day = date(*(parts if mark == "-" else parts[::-1]))
-    except ValueError:
-        return None
-    return (day, form) if 0 <= day.toordinal() - FIRST_DAY < DAYS else None
+    for form in ["%Y-%m-%d"] if mark == "-" else [f"%d{mark}%m{mark}%Y", f"%m{mark}%d{mark}%Y"]:
+        parts = dict(zip(form[1::3], map(int, text.split(mark))))
+        try:
+            day = date(parts["Y"], parts["m"], parts["d"])
+        except ValueError:
+            continue
+        return (day, form) if 0 <= day.toordinal() - FIRST_DAY < DAYS else None
+    return None
 
 
 def _octets(text: str) -> bool:
@@ -139,7 +141,12 @@ def pseudonym(kind: str, value: str, key: bytes) -> str | None:
         return value[:2] + _spelled(value[2:], key, lambda x: iban(value[:2] + x)) if iban(value) else None
     if kind == "date":
         known = _day(value)
-        return known and date.fromordinal(FIRST_DAY + permuted(known[0].toordinal() - FIRST_DAY, DAYS, key)).strftime(known[1])
+        if known is None:
+            return None
+        day, form = known
+        # Dates that can only be read month first stay so, or two dates could get one pseudonym.
+        valid = (lambda n: date.fromordinal(FIRST_DAY + n).day > 12) if form.startswith("%m") else lambda _: True
+        return date.fromordinal(FIRST_DAY + permuted(day.toordinal() - FIRST_DAY, DAYS, key, valid)).strftime(form)
     if kind == "ip":
         if not _octets(value):
             return None

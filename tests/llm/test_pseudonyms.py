@@ -1,4 +1,5 @@
 import re
+from datetime import date, timedelta
 
 import pytest
 
@@ -71,6 +72,18 @@ def test_a_secret_is_replaced_to_its_end(text):
     assert all(changed[k:k + 12] != value[k:k + 12] for k in range(len(value) - 11))
 
 
+def test_dates_keep_their_order_and_stay_apart():
+    days = [date(1984, 1, 1) + timedelta(k) for k in range(366)]
+    texts = {d.strftime(form) for d in days for form in ("%d/%m/%Y", "%m/%d/%Y")}
+    new = {text: pseudonym("date", text, KEY) for text in texts}
+    assert len(set(new.values())) == len(texts)
+    for text, other in new.items():
+        month_first = int(text[3:5]) > 12
+        assert date(int(other[6:]), *map(int, (other[:2], other[3:5]) if month_first else (other[3:5], other[:2])))
+        assert (int(other[3:5]) > 12) == month_first
+    assert replacer(KEY)("12/25/1984")[1] == 1 and replacer(KEY)("13/25/1984")[1] == 0
+
+
 def test_odd_rows_and_clashing_columns(docs_of):
     docs = docs_of([*ODD, (11, VALUES["email"])]).withColumnRenamed("lang", "new")
     found = pseudonymise(docs, KEY, count="replaced")
