@@ -39,6 +39,21 @@ def test_one_copy_of_a_passage_stays(docs_of):
     assert found == {1: (rows[0][1], []), 2: ("y\nz", [1, 2, 3, 4]), 3: ("q\nq\nq", [3, 4])}
 
 
+def test_passages_within_long_lines_are_found(docs_of):
+    passage = "The river rose at night. Nobody in town had seen it so high! Was the bridge still open?"
+    rows = [(1, f"First text here. {passage} It was."), (2, f"Another start.\n{passage} Another end.\nlast"), (3, passage),
+            (4, "Mr. J. R. R. Ray met Mr. J. R. R. Ray"), (5, "昨日は雨でした。今日は晴れです。明日は雪です。"), (6, "はい。昨日は雨でした。今日は晴れです。明日は雪です。")]
+    found = {r.doc_id: (r.text, r.gone) for r in drop_repeated_lines(docs_of(rows), removed="gone").collect()}
+    assert found == {1: (rows[0][1], []), 2: ("Another start.\n Another end.\nlast", [1]), 3: ("", [0]), 4: (rows[3][1], []),
+                     5: (rows[4][1], []), 6: ("はい。", [0])}
+
+
+def test_a_text_of_many_lines_is_cut_once(docs_of):
+    text = "\n".join(f"line {k}" for k in range(30_000))
+    found = {r.doc_id: r.text for r in drop_repeated_lines(docs_of([(1, text), (2, f"{text}\nnew")])).collect()}
+    assert found == {1: text, 2: "new"}
+
+
 def test_odd_rows_and_clashing_columns_stay(docs_of):
     docs = docs_of(ODD).withColumnsRenamed({"lang": "_id", "source": "_gone"})
     found = drop_repeated_lines(docs)
