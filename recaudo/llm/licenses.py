@@ -37,6 +37,12 @@ NOTICES = [
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
             "the following conditions are met"),
     ("cc", "This work is licensed under a Creative Commons Attribution International License"),
+    ("cc", "Licensed under CC BY"),
+    ("cc", "CC BY 4.0"),
+    ("cc", "CC BY 3.0"),
+    ("cc", "CC BY SA"),
+    ("cc", "CC BY NC"),
+    ("cc", "CC BY ND"),
     ("gpl", "This work is licensed under the GNU General Public License"),
     ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
             "Public License as published by the Free Software Foundation"),

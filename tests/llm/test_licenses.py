@@ -37,6 +37,12 @@ def test_equals_a_plain_scan(docs_of, prose):
     assert found == {k: plain_scan(t) for k, t in rows}
 
 
+def test_short_creative_commons_notices(docs_of, prose):
+    forms = ["Licensed under CC BY-NC 4.0.", "licensed under CC BY", "CC BY 4.0", "CC-BY-SA", "(CC BY-ND 3.0)", "CC BY-NC-SA 4.0", "CC BY-NC-ND"]
+    rows = [(k, f"{prose(k)} {form} {prose(9)}") for k, form in enumerate(forms)]
+    assert {r.labels for r in scan_licenses(docs_of([*rows])).collect()} == {"cc"}
+
+
 def test_odd_rows(docs_of):
     found = scan_licenses(docs_of(ODD).withColumnsRenamed({"lang": "plain", "source": "n_words"})).collect()
     assert len(found) == len(ODD) and all(r.labels == "" and r.score == 0 and r.first_word is None for r in found)
