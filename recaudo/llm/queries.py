@@ -10,10 +10,16 @@ import os
 import secrets
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..session import work_dir
 from ..tables import read_table
-from . import embeddings, licenses, mixing, packing, passages, pseudonyms, quality, simhash, tokens, toxicity
+from . import bpe, embeddings, licenses, mixing, packing, passages, pseudonyms, quality, simhash, tokens, toxicity
+
+
+def _tokenizer(folder: str | None, name: str) -> str:
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        return file.read()
 
 
 def repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -51,8 +57,7 @@ def token_index(spark: SparkSession, base_dir: str, tokenizer_dir: str | None =
 
     ``tokenizer_dir`` holds ``word_bpe_49k.json``; the default is ``TOKENIZER_DIR``.
     """
-    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
-        tokenizer = file.read()
+    tokenizer = _tokenizer(tokenizer_dir, "word_bpe_49k.json")
     folder = work_dir(spark, "token-files")
     tokens.write_tokens(read_table(spark, base_dir, "documents"), tokenizer, folder)
     return tokens.token_index(spark, folder)
@@ -76,3 +81,14 @@ def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts of every document for the quality rules, and whether it passes them."""
     return quality.quality_report(read_table(spark, base_dir, "documents"))
+
+
+def encoded_documents(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of the token ids of every document, and of the text that they give when decoded.
+
+    ``tokenizer_dir`` holds ``byte_bpe_50k.json``; the default is ``TOKENIZER_DIR``.
+    """
+    tokenizer = _tokenizer(tokenizer_dir, "byte_bpe_50k.json")
+    encoded = bpe.encode_texts(read_table(spark, base_dir, "documents").select("doc_id", "text"), tokenizer).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"), "ids")
+    return bpe.decode_ids(encoded, tokenizer).select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
