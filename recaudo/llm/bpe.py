@@ -17,9 +17,11 @@ import heapq
 import json
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -279,8 +281,10 @@ def decode_ids(tokens: DataFrame, tokenizer_json: str, ids: str = "ids", text: s
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS):
                 part = batch.slice(at, TEXTS)
-                texts = [None if row is None else b"".join([known.get(i, b"") for i in row]).decode("utf-8", "replace")
-                         for row in part.column(part.num_columns - 1).to_pylist()]
+                lists = part.column(part.num_columns - 1)
+                numbers, ends = lists.flatten().to_numpy().tolist(), pc.fill_null(lists.value_lengths(), 0).to_numpy().cumsum().tolist()
+                texts = [b"".join(map(known.get, numbers[a:b], repeat(b""))).decode("utf-8", "replace") if there else None
+                         for a, b, there in zip([0, *ends], ends, lists.is_valid().to_pylist())]
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(texts, pa.string())], [*rest, text])
 
     return tokens.select(*rest, ids).mapInArrow(run, tokens.select(*rest, F.lit(None).cast("string").alias(text)).schema)
