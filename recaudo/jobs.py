@@ -7,6 +7,8 @@ Every job takes ``(spark, base_dir)``; ``base_dir`` holds ``<table>.parquet``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +17,9 @@ from .functions.dates import stamp
 from .plans import (bots, campaigns, contacts, directory, feed, lines, operations, payments, performance, retail,
                     snapshots, summaries)
 from .session import cut_lineage, work_dir
-from .sources import delimited, exports
+from .sources import delimited, exports, typed
 from .spec import CampaignSpec
-from .tables import PORTFOLIO_COLUMNS, read_table
+from .tables import PORTFOLIO_COLUMNS, SNAPSHOT_COLUMNS, read_table
 
 DEFAULT_PARTS = 3
 
@@ -49,6 +51,35 @@ def payment_folder(spark: SparkSession, path: str, root: str) -> DataFrame:
     return found
 
 
+def typed_tables(spark: SparkSession, path: str, root: str) -> DataFrame:
+    """Every folder of delivered files under ``path`` stored as a typed table of its name under ``root``.
+
+    Returns, per table and column, the type found and the values of each kind.
+    """
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path
+    folders = hadoop(path).getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(hadoop(path))
+    names = sorted(f.getPath().getName() for f in folders if f.isDirectory())
+    if not names:
+        raise ValueError(f"no folder of delivered files in {path}")
+    found = [typed.load_typed(spark, f"{path}/{name}", f"{root}/{name}").select(F.lit(name).alias("tabla"), "*") for name in names]
+    return reduce(DataFrame.unionByName, found).drop("before", "behind")
+
+
+def monthly_assignment_files(spark: SparkSession, path: str, root: str, spec: CampaignSpec | None = None) -> DataFrame:
+    """Adds the daily ';' files of the folder ``path`` to the store ``root`` and reports its latest month.
+
+    Files that come again replace what they delivered before.
+    """
+    snapshots.upsert_snapshot_files(delimited.scan_folder(spark, path, SNAPSHOT_COLUMNS, file_column="source_file"), root)
+    return snapshots.monthly_assignment(snapshots.read_snapshot_month(spark, root), (spec or CampaignSpec()).as_of)
+
+
+def daily_presence_files(spark: SparkSession, path: str, root: str) -> DataFrame:
+    """Adds the days of the ';' files in the folder ``path`` to the store ``root`` and marks those of its latest month."""
+    snapshots.add_presence_days(delimited.scan_folder(spark, path, SNAPSHOT_COLUMNS, file_column="source_file"), root)
+    return snapshots.stored_presence(spark, root)
+
+
 # Campaign lists ---------------------------------------------------------------
 
 def sms_campaign(spark: SparkSession, base_dir: str, spec: CampaignSpec | None = None) -> DataFrame:

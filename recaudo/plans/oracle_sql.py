@@ -39,6 +39,9 @@ STATEMENTS: dict[str, str] = {
     "repaired_lines": "rebuilt_landlines",
     "line_validation": "validated_lines",
     "daily_presence": "presence_by_day",
+    "daily_presence_from_files": "presence_by_day",
+    "monthly_assignment_from_files": "monthly_assignment_report",
+    "delivered_file_types": "delivered_column_types",
     "daily_assigned_counts": "daily_account_counts",
     "snapshot_day_upsert": "snapshot_days",
     "consolidate_payments": "payments_all_layouts",
