@@ -3,7 +3,7 @@ the area code of the account's place. Both branches come from one pass over the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import phones
@@ -27,12 +27,10 @@ AREA_CODES = {
 }
 
 
-def area_code(place):
-    """Area code of a place; NULL for an unknown place."""
-    expr = None
-    for name, code in AREA_CODES.items():
-        expr = F.when(place == name, code) if expr is None else expr.when(place == name, code)
-    return expr
+def area_code(place: Column, codes: dict[str, str] | None = None) -> Column:
+    """Area code of a place in ``codes``, by default the landline areas; NULL for an unknown place."""
+    pairs = [F.lit(x) for pair in (codes or AREA_CODES).items() for x in pair]
+    return F.element_at(F.create_map(*pairs), place)
 
 
 def _line_slots(assignment: DataFrame) -> DataFrame:
@@ -48,23 +46,30 @@ def _valid_range(value):
     return phones.in_range(value, phones.LINE_MOBILE_RANGE) | phones.in_range(value, phones.LINE_LANDLINE_RANGE)
 
 
-def _checked_lines(assignment: DataFrame, branches: list[str]) -> DataFrame:
+def _repaired(codes: dict[str, str] | None) -> Column:
+    """A value of seven or eight digits as a ten-digit landline, else NULL."""
+    short = F.replace(F.col("value"), F.lit(" "), F.lit(""))
+    place = F.split_part(F.col("col_22"), F.lit("/"), F.lit(1))
+    code = area_code(F.when(F.col("col_22").isNull() | (place == ""), F.lit(DEFAULT_PLACE)).otherwise(place), codes)
+    # An unknown place has no landlines, with an area code of their own or not.
+    return F.when(F.length(short).isin(7, 8) & phones.is_digits(short), F.concat(
+        F.lit("60"), F.when(F.length(short) == 7, code).when(code.isNotNull(), ""), short))
+
+
+def _checked_lines(assignment: DataFrame, branches: list[str], codes: dict[str, str] | None = None) -> DataFrame:
     """One row per (estado, cuenta, dato): each slot value feeds one branch at most.
 
     A value in range is ``valido``; of the others, one of seven or eight digits is rebuilt
     with the area code of the account's place and is ``reparado``.
     """
-    slots = _line_slots(assignment)
-    short = F.replace(F.col("value"), F.lit(" "), F.lit(""))
-    place = F.split_part(F.col("col_22"), F.lit("/"), F.lit(1))
-    code = area_code(F.when(F.col("col_22").isNull() | (place == ""), F.lit(DEFAULT_PLACE)).otherwise(place))
-    rebuilt = (F.when(F.length(short) == 7, F.concat(F.lit("60"), code, short))
-               .when(F.length(short) == 8, F.concat(F.lit("60"), short)))
-    usable = phones.is_digits(short) & code.isNotNull()
-    line = (F.when(_valid_range(F.col("value")), F.struct(F.lit(VALID).alias("estado"), F.col("value").alias("dato")))
-            .when(usable & rebuilt.isNotNull(), F.struct(F.lit(REPAIRED).alias("estado"), rebuilt.alias("dato"))))
-    rows = slots.select("identificacion", "cuenta", line.alias("line")).filter(F.col("line.estado").isin(*branches))
-    one = dedup_by_key(rows.select("identificacion", "cuenta", "line.*"), ["estado", "cuenta", "dato"], ["identificacion"])
+    def lines(state: str, value: Column) -> Column:
+        return F.when(value.isNotNull(), F.array(F.struct(F.lit(state).alias("estado"), value.alias("dato"))))
+
+    valid = _valid_range(F.col("value"))
+    repaired = lines(REPAIRED, _repaired(codes)) if REPAIRED in branches else F.lit(None)
+    line = F.when(valid, lines(VALID, F.col("value")) if VALID in branches else F.lit(None)).otherwise(repaired)
+    rows = _line_slots(assignment).select("identificacion", "cuenta", F.inline(line))
+    one = dedup_by_key(rows, ["estado", "cuenta", "dato"], ["identificacion"])
     return one.select("estado", "identificacion", "cuenta", F.lit(DEFAULT_PLACE).alias("ciudad"),
                       F.lit(DEFAULT_PLACE).alias("depto"), "dato", F.lit("telefono").alias("tipodato"))
 
@@ -74,11 +79,14 @@ def valid_lines(assignment: DataFrame) -> DataFrame:
     return _checked_lines(assignment, [VALID]).drop("estado")
 
 
-def repaired_lines(assignment: DataFrame) -> DataFrame:
-    """Seven- and eight-digit landlines rebuilt to ten digits with the place's area code."""
-    return _checked_lines(assignment, [REPAIRED]).drop("estado")
+def repaired_lines(assignment: DataFrame, codes: dict[str, str] | None = None) -> DataFrame:
+    """Seven- and eight-digit landlines rebuilt to ten digits with the place's area code.
+
+    ``codes`` has the code of each place, by default those of the landline areas.
+    """
+    return _checked_lines(assignment, [REPAIRED], codes).drop("estado")
 
 
-def line_validation(assignment: DataFrame) -> DataFrame:
+def line_validation(assignment: DataFrame, codes: dict[str, str] | None = None) -> DataFrame:
     """Both branches from one scan: ``estado`` is ``valido`` or ``reparado``."""
-    return _checked_lines(assignment, [VALID, REPAIRED])
+    return _checked_lines(assignment, [VALID, REPAIRED], codes)
