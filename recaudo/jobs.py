@@ -112,6 +112,18 @@ def new_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
     return campaigns.new_accounts(_t(spark, base_dir, "portfolio"), _t(spark, base_dir, "portfolio_history"))
 
 
+def new_accounts_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``new_accounts`` against a bucketed table of known accounts, to which each month's files were added in turn."""
+    history = _t(spark, base_dir, "portfolio_history")
+    path = work_dir(spark, "known_accounts")
+    table = path.rsplit("/", 1)[1].replace("-", "_")
+    # One row per month of campaign files.
+    month = F.date_format(F.try_to_date("fecha_asignacion"), "yyyy-MM")
+    for row in history.select(month.alias("month")).distinct().orderBy("month").collect():
+        campaigns.add_known_accounts(history.filter(month.eqNullSafe(F.lit(row["month"]))), table, path)
+    return campaigns.new_accounts_since(_t(spark, base_dir, "portfolio"), table)
+
+
 def new_accounts_sms(spark: SparkSession, base_dir: str, spec: CampaignSpec | None = None) -> DataFrame:
     """SMS list of the newly assigned accounts only."""
     return campaigns.new_accounts_sms(_t(spark, base_dir, "portfolio"), _t(spark, base_dir, "portfolio_history"), spec)
@@ -303,6 +315,11 @@ def stage_roll_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     return snapshots.stage_roll_rates(_t(spark, base_dir, "snapshots"))
 
 
+def stage_periods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each account's history of stages, one row per period."""
+    return snapshots.stage_periods(_t(spark, base_dir, "snapshots"))
+
+
 # Payments ---------------------------------------------------------------------
 
 def _payments(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -336,6 +353,16 @@ def unapplied_payments(spark: SparkSession, base_dir: str) -> DataFrame:
     return payments.unapplied_payments(_payments(spark, base_dir), _t(spark, base_dir, "portfolio"))
 
 
+def balance_after_payments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What every account of the portfolio still owes after the payments received."""
+    return performance.balance_after_payments(_t(spark, base_dir, "portfolio"), payments.payment_ledger(_payments(spark, base_dir)))
+
+
+def payments_after_calls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every payment with the effective call that came before it."""
+    return performance.payments_after_calls(payments.payment_ledger(_payments(spark, base_dir)), _t(spark, base_dir, "calls"))
+
+
 # Operations -------------------------------------------------------------------
 
 def call_effectiveness(spark: SparkSession, base_dir: str) -> DataFrame:

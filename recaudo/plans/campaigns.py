@@ -230,6 +230,24 @@ def new_accounts(portfolio: DataFrame, history: DataFrame) -> DataFrame:
     return anti_join_keys(portfolio, key, history_keys(history)).select(*portfolio.columns)
 
 
+def add_known_accounts(history: DataFrame, table: str, path: str, buckets: int = 64) -> None:
+    """Add the accounts of earlier campaign files to the key table ``table``, stored at ``path``.
+
+    The table is bucketed by account, so ``new_accounts_since`` joins it where it lies. Each month adds only
+    the files of that month. The number of buckets holds from the first call on: choose it so that
+    a bucket of all accounts fits a task.
+    """
+    keys = history_keys(history).distinct().repartition(buckets, "_key")
+    keys.write.format("parquet").mode("append").option("path", path).bucketBy(buckets, "_key").sortBy("_key").saveAsTable(table)
+
+
+def new_accounts_since(portfolio: DataFrame, table: str) -> DataFrame:
+    """As ``new_accounts``, against the key table ``table``, which is neither shuffled nor made distinct."""
+    require_columns(portfolio, PORTFOLIO_COLUMNS, "portfolio")
+    keyed = portfolio.withColumn("_key", clean_account(F.trim(F.col("cuenta"))))
+    return keyed.join(portfolio.sparkSession.table(table), "_key", "left_anti").select(*portfolio.columns)
+
+
 def new_accounts_sms(portfolio: DataFrame, history: DataFrame, spec: CampaignSpec | None = None) -> DataFrame:
     """The SMS list restricted to newly assigned accounts."""
     rows = sms_contacts(new_accounts(portfolio, history), spec)

@@ -24,6 +24,7 @@ STATEMENTS: dict[str, str] = {
     "split_even_parts": "sms_list_parts",
     "merge_export_parts": "sms_list_merged",
     "new_accounts": "new_portfolio_rows",
+    "new_accounts_by_month": "new_portfolio_rows",
     "new_accounts_sms": "new_accounts_sms_list",
     "summary_accounts": "accounts_per_grid_cell",
     "summary_debt": "debt_per_grid_cell",
@@ -62,6 +63,9 @@ STATEMENTS: dict[str, str] = {
     "recovery_by_stage": "recovery_per_stage",
     "call_effectiveness_by_stage": "call_rates_per_stage",
     "snapshot_stream_consolidation": "snapshot_days",
+    "stage_periods": "account_stage_periods",
+    "balance_after_payments": "balances_owed",
+    "payments_after_calls": "payments_with_calls",
     "login_log_cleanup": "login_first_last",
     "marks_extract": "account_marks",
     "contact_report": "contact_report_rows",
