@@ -6,9 +6,9 @@ lines are skipped. Each ``window`` consecutive units are hashed together; a wind
 anywhere before (by ``doc_id``, then by place in the text) marks its units, overlapping marks
 merge, and the marked units go. The first copy of every unit always stays.
 
-Only Spark's own functions are used. Windows are counted by a partial aggregate and matched
-by a join that Spark can split, so a passage shared by a third of all documents does not
-gather in one task.
+Only Spark's own functions are used. Windows are counted by a partial aggregate, and what repeats
+is stored before it is matched, so that Spark can split the join: a passage shared by a third of
+all documents does not gather in one task.
 """
 
 from __future__ import annotations
@@ -16,11 +16,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import work_dir
 from .rows import free_name, id_key, text_key
 
 BLANK = " \t\r\f\u000b"
 #: Where a sentence ends within a line. Initials and the shortest abbreviations end none.
-SENTENCE_END = r"""(?=[ \t])(?<=[\p{L}\p{N})\]"'”’]{3}[.!?…]{1,3}["'”’)\]]{0,2})|(?<=[。！？])(?=[^。！？”’」』）\s])"""
+SENTENCE_END = r"""(?=[ \t])(?<=[.!?…"'”’)\]])(?<=[\p{L}\p{N})\]"'”’]{3}[.!?…]{1,3}["'”’)\]]{0,2})|(?<=[。！？])(?=[^。！？”’」』）\s])"""
 
 
 def _units(text: Column) -> Column:
@@ -39,14 +40,16 @@ def _windows(docs: DataFrame, window: int) -> DataFrame:
     hashed = F.transform(F.filter(units, lambda x: x["unit"] != ""), lambda x: F.struct(
         x["at"].alias("at"), F.xxhash64(x["unit"]).alias("h1"), F.xxhash64(F.lit(1), x["unit"]).alias("h2")))
     rows = docs.select(id_key(docs["doc_id"]).alias("id"), text_key(docs["text"]).alias("text_hash"), docs["text"].alias("text"))
-    rows = rows.select("id", "text_hash", hashed.alias("x")).filter(F.size("x") >= window)
+    rows = rows.select("id", "text_hash", hashed.alias("x"))
 
     def run(k: Column) -> Column:
         part = [F.get("x", k + i) for i in range(window)]
         return F.struct(part[0]["at"].alias("start"), part[-1]["at"].alias("until"),
                         *[F.xxhash64(*[p[h] for p in part]).alias(h) for h in ("h1", "h2")])
 
-    runs = rows.select("id", "text_hash", F.inline(F.transform(F.sequence(F.lit(0), F.size("x") - window), run)))
+    # A filter on the size would be pushed below and cut every text twice.
+    starts = F.when(F.size("x") >= window, F.sequence(F.lit(0), F.size("x") - window))
+    runs = rows.select("id", "text_hash", F.inline(F.transform(starts, run)))
     return runs.select(F.struct("id", "text_hash", "start").alias("place"), "until", "h1", "h2")
 
 
@@ -56,10 +59,13 @@ def repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     A passage that repeats within its own text and overlaps its first copy marks only the
     units after that copy.
     """
-    runs = _windows(docs, window)
+    spark, runs, stored = docs.sparkSession, _windows(docs, window), f"{work_dir(docs.sparkSession, 'passages')}/known"
     first = F.min(F.struct("place", "until")).alias("first")
-    known = runs.groupBy("h1", "h2").agg(first, F.max("place").alias("last")).filter(F.col("first.place") < F.col("last"))
-    later = runs.join(known.select("h1", "h2", "first"), ["h1", "h2"]).filter(F.col("place") > F.col("first.place"))
+    known = runs.groupBy("h1", "h2").agg(first, F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
+    # Spark splits the rows of a hot passage only if the other side of the join is a table of its own.
+    known.write.parquet(stored)
+    known = spark.read.schema(known.schema).parquet(stored)
+    later = runs.join(known, ["h1", "h2"]).filter(F.col("place") > F.col("first.place"))
     same = (F.col("place.id") == F.col("first.place.id")) & (F.col("place.text_hash") == F.col("first.place.text_hash"))
     start = F.when(same, F.greatest(F.col("place.start"), F.col("first.until") + 1)).otherwise(F.col("place.start"))
     return later.groupBy(F.col("place.id").alias("id"), F.col("place.text_hash").alias("text_hash")).agg(

@@ -1,6 +1,7 @@
 import random
+import re
 
-from recaudo.llm.passages import drop_repeated_lines
+from recaudo.llm.passages import drop_repeated_lines, repeated_lines
 
 from .conftest import ODD
 
@@ -65,3 +66,36 @@ def test_odd_rows_and_clashing_columns_stay(docs_of):
 def test_runs_on_spark_functions_alone(docs_of):
     plan = drop_repeated_lines(docs_of(ODD))._jdf.queryExecution().toString()
     assert "Python" not in plan and "Arrow" not in plan
+
+
+def test_sentences_equal_a_walk_through_all_windows(docs_of):
+    draw = random.Random(8)
+    sentences = ["Rain fell all day.", "Who was there?", "Nobody knew!", "The end came.", "It was late."]
+    rows = [(k, "\n".join(" ".join(draw.choices(sentences, k=draw.randint(0, 5))) for _ in range(draw.randint(1, 4)))) for k in range(60)]
+
+    def units(text):
+        return [(n, unit) for n, line in enumerate(text.split("\n")) for unit in re.split(r"(?<=[.?!])(?= )", line)]
+
+    # One unit a line makes this the case of ``expected``; the numbers tell which units are left.
+    cut = {k: units(text) for k, text in rows}
+    marked = {k: left.split("\n") for k, left in expected([(k, "\n".join(u.strip() for _, u in cut[k])) for k, _ in rows]).items()}
+    found = {r.doc_id: r.text for r in drop_repeated_lines(docs_of(rows)).collect()}
+    for k, text in rows:
+        assert [u.strip() for _, u in units(found[k]) if u.strip()] == [u for u in marked[k] if u]
+
+
+def test_a_hot_passage_is_split(spark, docs_of):
+    rows = [(k, f"start {k}\nhot one\nhot two\nhot three\nend {k}") for k in range(6000)]
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        spans = repeated_lines(docs_of(rows).repartition(12))
+        assert len(spans.collect()) == 5999
+        assert "skew=true" in spans._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value) if value else spark.conf.unset(key)
