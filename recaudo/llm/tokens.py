@@ -18,10 +18,9 @@ from __future__ import annotations
 import json
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
-from unicodedata import is_normalized
+from unicodedata import category, is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -54,6 +53,18 @@ def id_format(tokenizer_json: str, end_id: int) -> str:
     return "H" if max(Tokenizer.from_str(tokenizer_json).get_vocab_size(), end_id + 1) <= 1 << 16 else "I"
 
 
+class Known(dict):
+    """A dictionary that works out what it does not hold yet."""
+
+    def __init__(self, find: Callable[[bytes], bytes]):
+        super().__init__()
+        self.find = find
+
+    def __missing__(self, key: bytes) -> bytes:
+        found = self[key] = self.find(key)
+        return found
+
+
 class Encoder:
     """Ids of whole UTF-8 texts, for a byte-level tokenizer that lower-cases and never joins words.
 
@@ -66,33 +77,36 @@ class Encoder:
         self.tokenizer, self.format = Tokenizer.from_str(tokenizer_json), id_format(tokenizer_json, end_id)
         self.pattern = regex.compile(json.loads(tokenizer_json)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.end, self.model = self._stored([end_id]), self.tokenizer.model
-        self.words: dict[bytes, bytes] = {}
+        self.words = Known(self._word)
         self.pieces: dict[str, bytes] = {}
 
     def _stored(self, ids: list[int]) -> bytes:
         return struct.pack(f"<{len(ids)}{self.format}", *ids)
 
     def _piece(self, piece: str) -> bytes:
-        plain = piece.encode().decode("latin-1").translate(BYTE_LETTERS)
+        plain = piece if piece.isascii() and piece.isalpha() else piece.encode().decode("latin-1").translate(BYTE_LETTERS)
         ids = self.pieces[piece] = self._stored([t.id for t in self.model.tokenize(plain)])
         return ids
 
     def _word(self, word: bytes) -> bytes:
         text = word.decode()
+        if word.isalpha():
+            # Letters of ASCII alone are one piece.
+            return self.pieces.get(text.lower()) or self._piece(text.lower())
         # The tokenizer looks for special tokens before it lower-cases, composes characters
-        # first, and lower-cases these two letters without regard to their place.
-        if "<|" in text or "\u03a3" in text or "\u0130" in text or not is_normalized("NFC", text):
+        # first, and lower-cases these two letters without regard to their place. It may also know
+        # characters that Python does not.
+        if "<|" in text or not text.isascii() and (
+                "\u03a3" in text or "\u0130" in text or not is_normalized("NFC", text) or "Cn" in map(category, text)):
             return self._stored(self.tokenizer.encode(text, add_special_tokens=False).ids)
         return b"".join([self.pieces.get(p) or self._piece(p) for p in self.pattern.findall(text.lower())])
 
     def __call__(self, texts: list[bytes]) -> list[bytes]:
-        split = [t.split() for t in texts]
         if len(self.words) > KNOWN_WORDS // 4:
-            self.words = {}
+            self.words.clear()
         if len(self.pieces) > KNOWN_WORDS:
-            self.pieces = {}
-        self.words.update([(w, self._word(w)) for w in set(chain.from_iterable(split)) if w not in self.words])
-        return [b"".join(map(self.words.__getitem__, words)) + self.end for words in split]
+            self.pieces.clear()
+        return [b"".join(map(self.words.__getitem__, t.split())) + self.end for t in texts]
 
 
 @lru_cache(maxsize=1)

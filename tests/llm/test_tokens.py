@@ -65,3 +65,11 @@ def test_odd_rows(spark, docs_of, tokenizer_json, scratch):
         found = sorted(tokens.token_index(spark, f"{scratch}/{name}").collect(), key=lambda r: r.start)
         assert [r.start for r in found] == [sum(r.n_tokens for r in found[:k]) for k in range(len(found))]
         assert sorted(str(r.doc_id) for r in found) == sorted(str(r.doc_id) for r in rows.collect())
+
+
+def test_every_character_gets_the_ids_of_the_library(tokenizer_json):
+    whole, encode = Tokenizer.from_str(tokenizer_json), tokens.Encoder(tokenizer_json, 1)
+    points = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    texts = ["".join(f"a{c}1 {c} " for c in points[k:k + 64]) for k in range(0, len(points), 64)]
+    wanted = whole.encode_batch(texts, add_special_tokens=False)
+    assert [t[:20] for t, ids, w in zip(texts, encode([t.encode() for t in texts]), wanted) if np.frombuffer(ids, "<u2").tolist() != w.ids + [1]] == []
