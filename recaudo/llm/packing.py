@@ -3,9 +3,11 @@
 Each sequence, or bin, holds up to ``capacity`` words. Documents go in from the longest to the
 shortest, each into the open bin with the least room that still fits it and has no conflict.
 Bins are kept by the room they have left and carry bitmaps of their sources and duplicate
-clusters; where the tightest bin conflicts, the search goes on to the next one.
+clusters; where the tightest bin conflicts, the search goes on to the next one. Sources are mixed
+where that costs no room: before a new bin is opened, one that has its share of the source already
+is taken.
 
-Documents are dealt at random to shards of bounded size, each packed by one task, so a shard
+Documents are dealt by hash to shards of bounded size, each packed by one task, so a shard
 wastes at most the room of its own last bins.
 """
 
@@ -27,24 +29,31 @@ def best_fit(lengths: Sequence[int], sources: Sequence[int], clusters: Sequence[
     """The bin and the offset in it of each document, which come longest first.
 
     ``sources`` and ``clusters`` are bitmaps. Documents that share a cluster bit never meet
-    in a bin, and a bin takes ``per_source`` documents of a source: its k-th source bitmap
-    marks the sources of which it holds k.
+    in a bin. A bin takes ``per_source`` documents of a source, more only if no other bin fits: its
+    k-th source bitmap marks the sources of which it holds k.
     """
     room: dict[int, list[int]] = defaultdict(list)
     rooms = 0
     held_sources: list[list[int]] = []
     held_clusters: list[int] = []
     bins, offsets = [], []
-    for length, source, cluster in zip(lengths, sources, clusters):
-        chosen, fits = -1, rooms >> length
-        left = length
-        while fits and chosen < 0:
+
+    def tightest(length: int, source: int, cluster: int) -> tuple[int, int]:
+        """The bin with the least room that takes the document, and that room; -1 without one."""
+        fits, left = rooms >> length, length
+        while fits:
             step = (fits & -fits).bit_length() - 1
             left, fits = left + step, fits >> step
-            chosen = next((k for k in reversed(room[left])
-                           if not (held_clusters[k] & cluster or held_sources[k][-1] & source)), -1)
-            if chosen < 0:
-                left, fits = left + 1, fits >> 1
+            for k in reversed(room[left]):
+                if not (held_clusters[k] & cluster or held_sources[k][-1] & source):
+                    return k, left
+            left, fits = left + 1, fits >> 1
+        return -1, 0
+
+    for length, source, cluster in zip(lengths, sources, clusters):
+        chosen, left = tightest(length, source, cluster)
+        if chosen < 0 and source:
+            chosen, left = tightest(length, 0, cluster)
         if chosen < 0:
             chosen, left = len(held_clusters), capacity
             held_sources.append([0] * per_source)
@@ -54,7 +63,7 @@ def best_fit(lengths: Sequence[int], sources: Sequence[int], clusters: Sequence[
             if not room[left]:
                 rooms ^= 1 << left
         layers = held_sources[chosen]
-        layers[next(k for k, bits in enumerate(layers) if not bits & source)] |= source
+        layers[next((k for k, bits in enumerate(layers) if not bits & source), -1)] |= source
         held_clusters[chosen] |= cluster
         if left > length:
             room[left - length].append(chosen)
@@ -86,11 +95,13 @@ def pack_documents(docs: DataFrame, capacity: int = 2048, per_source: int = 4, s
     shards = int(most // shard_rows) + 1
     rows = docs.select(id_key(docs["doc_id"]).alias("id"), text_key(docs["text"]).alias("text_hash"),
                        docs["source"].alias("source"), source_key(docs["source"]).alias("key"), n_words(docs["text"]).alias("words"))
+    # Copies of a row are numbered, so that they spread over the shards, and in the same way if a task runs again.
+    copies = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("n"))
+    rows = copies.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "n"))).drop("n")
     start = F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(F.col("words") - 1, F.lit(0)), F.lit(capacity).cast("long")))
     length = F.least(F.col("words") - F.col("first_word"), F.lit(capacity)).cast("int")
     pieces = rows.withColumn("first_word", start).withColumn("n_words", length).drop("words")
-    # A random shard also spreads repeated rows, which a hash of the row would gather.
-    dealt = pieces.withColumn("shard", F.floor(F.rand(7) * shards))
+    dealt = pieces.withColumn("shard", F.pmod(F.xxhash64("id", "text_hash", "first_word", "copy"), F.lit(shards))).drop("copy")
 
     def run(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values(["n_words", "id", "text_hash", "first_word"], ascending=[False, True, True, True])

@@ -7,37 +7,40 @@ from .conftest import ODD
 
 
 def plain_best_fit(lengths, sources, clusters, capacity, per_source):
-    """The room left in the bin of each document, by looking at every bin."""
-    bins, rooms = [], []
-    for n, s, c in zip(lengths, sources, clusters):
-        fits = [b for b in bins if b["room"] >= n and not any(c & d for d in b["clusters"])
-                and (not s or b["sources"][s] < per_source)]
-        chosen = min(fits, key=lambda b: b["room"], default=None)
+    """The bin and the offset of each document, by looking at every bin."""
+    bins, out = [], []
+    for turn, (n, s, c) in enumerate(zip(lengths, sources, clusters)):
+        fits = [b for b in bins if b["room"] >= n and not any(c & d for d in b["clusters"])]
+        # Of bins with equal room the one that changed last is taken; a bin with its share of the source only for want of others.
+        mixed = [b for b in fits if not s or b["sources"][s] < per_source]
+        chosen = min(mixed or fits, key=lambda b: (b["room"], -b["turn"]), default=None)
         if chosen is None:
-            bins.append(chosen := {"room": capacity, "clusters": [], "sources": Counter()})
-        rooms.append(chosen["room"])
+            bins.append(chosen := {"number": len(bins), "room": capacity, "clusters": [], "sources": Counter()})
+        out.append((chosen["number"], capacity - chosen["room"]))
         chosen["room"] -= n
+        chosen["turn"] = turn
         chosen["clusters"].append(c)
         chosen["sources"][s] += 1
-    return rooms
+    return out
 
 
 def test_the_tightest_compatible_bin_is_chosen():
     draw = random.Random(8)
     for per_source in (1, 2, 4):
-        # Without conflicts between equal rooms, the order among them does not matter.
-        lengths = sorted((draw.randint(1, 60) for _ in range(300)), reverse=True)
-        bins, offsets = best_fit(lengths, [0] * 300, [0] * 300, 100, per_source)
-        assert [100 - o for o in offsets] == plain_best_fit(lengths, [0] * 300, [0] * 300, 100, per_source)
-        sources, clusters = [1 << draw.randint(0, 4) for _ in lengths], [draw.choice([0, 0, 1, 2, 4]) for _ in lengths]
-        held = defaultdict(list)
-        for b, o, n, s, c in zip(*best_fit(lengths, sources, clusters, 100, per_source), lengths, sources, clusters):
-            held[b].append((o, n, s, c))
-        for items in held.values():
-            assert [o for o, *_ in items] == [sum(n for _, n, *_ in items[:k]) for k in range(len(items))]
-            assert sum(n for _, n, *_ in items) <= 100
-            assert max(Counter(s for *_, s, _ in items).values()) <= per_source
-            assert all(sum(bool(c & bit) for *_, c in items) <= 1 for bit in (1, 2, 4))
+        for longest in (15, 60):
+            lengths = sorted((draw.randint(1, longest) for _ in range(300)), reverse=True)
+            sources = [draw.choice([0, 1, 1, 1, 2, 4, 8]) for _ in lengths]
+            clusters = [draw.choice([0, 0, 1, 2, 4]) for _ in lengths]
+            for s, c in ((sources, clusters), (sources, [0] * 300), ([0] * 300, clusters), ([1] * 300, [0] * 300)):
+                assert list(zip(*best_fit(lengths, s, c, 100, per_source))) == plain_best_fit(lengths, s, c, 100, per_source)
+
+
+def test_one_source_fills_its_sequences(docs_of, prose):
+    rows = [(k, prose(20), "only") for k in range(2000)]
+    bins = Counter()
+    for r in pack_documents(docs_of(rows)).collect():
+        bins[r.bin_id] += r.n_words
+    assert sum(bins.values()) == 40_000 and 40_000 / (2048 * len(bins)) > 0.95
 
 
 def test_every_word_has_a_place(docs_of, prose):
