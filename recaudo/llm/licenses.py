@@ -102,16 +102,15 @@ class Notice:
     def blocks(self, rare: Column, words: Column, threshold: float) -> Column:
         """(label, first_word, share) of the blocks in ``words`` that match.
 
-        ``rare`` has the words of all prefixes that the text holds. Blocks are twice as long
-        as the notice and start one notice length apart, so any run of its length lies whole
-        in one of them.
+        ``rare`` has the words of all prefixes that the text holds. Blocks are twice as long as the
+        notice and start at every place of one of its words, so words put into it do not hide it.
         """
         def measured(start: Column) -> Column:
             block = F.slice(words, start + 1, F.lit(2 * self.length))
             shared = F.when(self.possible(block), F.size(F.array_intersect(block, _literal(self.terms)))).otherwise(0)
             return F.struct(F.lit(self.label).alias("label"), start.alias("first_word"), (shared / len(self.terms)).alias("share"))
 
-        starts = F.sequence(F.lit(0), F.size(words) - 1, F.lit(self.length))
+        starts = F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda k: F.array_contains(_literal(self.terms), F.get(words, k)))
         found = F.filter(F.transform(starts, measured), lambda b: b["share"] >= threshold)
         return F.when((F.size(words) >= self.needed) & self.possible(rare), found).otherwise(F.array().cast(BLOCKS))
 

@@ -16,7 +16,7 @@ def plain_scan(text):
     shares = {}
     for label, notice in NOTICES:
         terms, n = set(words_of(notice)), len(words_of(notice))
-        shares[label] = max([shares.get(label, 0), *(len(terms & set(words[k:k + 2 * n])) / len(terms) for k in range(0, len(words), n))])
+        shares[label] = max([shares.get(label, 0), *(len(terms & set(words[k:k + 2 * n])) / len(terms) for k in range(len(words)))])
     base = {label for _, label in places}
     starts = [k for k, _ in places]
     return (len(words), len(places), min(starts, default=None), max(starts, default=None), ",".join(sorted(base)),
@@ -43,6 +43,12 @@ def test_short_creative_commons_notices(docs_of, prose):
     assert {r.labels for r in scan_licenses(docs_of([*rows])).collect()} == {"cc"}
 
 
+def test_inserted_words_hide_no_notice(docs_of, prose):
+    notice = "This work is licensed here and now under a very fine Creative Commons Attribution and International License"
+    rows = [(k, f"{prose(k)} {notice} {prose(30)}") for k in range(24)]
+    assert {r.labels for r in scan_licenses(docs_of(rows)).collect()} == {"cc"}
+
+
 def test_odd_rows(docs_of):
     found = scan_licenses(docs_of(ODD).withColumnsRenamed({"lang": "plain", "source": "n_words"})).collect()
     assert len(found) == len(ODD) and all(r.labels == "" and r.score == 0 and r.first_word is None for r in found)
