@@ -33,7 +33,7 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 #: Such models write each byte as a letter: itself where it is visible, else from 256 on.
 HIDDEN_BYTES = [*range(33), *range(127, 161), 173]
 #: Distinct pieces whose ids a Python worker remembers, and texts that it encodes at once.
-KNOWN_PIECES, TEXTS = 800_000, 512
+KNOWN_PIECES, TEXTS = 400_000, 256
 #: Bytes beyond which a piece is merged on its own.
 LONG_PIECE = 64
 #: The rank of a merge that does not exist.
@@ -70,10 +70,12 @@ class Vocabulary:
         self.order = np.append(np.argsort(keys), -1)
         self.keys = np.append(np.sort(keys), NEVER)
         self.made = np.argsort(self.rank, kind="stable")[self.size - len(keys):]
-        self._grow_tree(ids)
 
-    def _grow_tree(self, ids: dict[str, int]) -> None:
-        """The prefixes of all tokens as a table: node and next byte give the next node, 0 without one."""
+    def grow_tree(self) -> None:
+        """The prefixes of all tokens as a table: node and next byte give the next node, 0 without one.
+
+        Only encoding needs it; it is the largest part by far.
+        """
         nodes, own = {b"": 0}, [t for t in self.bytes if self.rank[t] >= 0 or len(self.bytes[t]) == 1]
         # A token that merging never makes of its own bytes is no guess.
         whole = np.bincount(self.merged([self.bytes[t] for t in own])[1], minlength=len(own)) == 1
@@ -189,6 +191,7 @@ class Encoder:
 
     def __init__(self, tokenizer_json: str):
         self.vocabulary = Vocabulary(tokenizer_json)
+        self.vocabulary.grow_tree()
         special = self.vocabulary.special
         self.cut = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
         self.known: dict[str, bytes] = {}

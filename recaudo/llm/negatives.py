@@ -8,7 +8,8 @@ them all the same length, so a window of scores is a ring of distances around th
 distances of an anchor to the split points then rule out each subtree whose stored range misses
 the ring. What remains are whole leaves, which are searched exactly.
 
-The split points come from a sample of ``SAMPLE`` rows; the ranges cover all rows. A leaf beyond
+The split points come from a sample of ``SAMPLE`` rows; the ranges cover all rows. The best rows of
+the sample also tell how good a row must be to count, before any leaf is visited. A leaf beyond
 ``BLOCK_ROWS`` rows is dealt to several blocks. A task holds one block at a time, and the anchors
 that ask for it stream past.
 """
@@ -163,8 +164,9 @@ class Index:
         n, self.width, longest = rows.agg(
             F.count(F.lit(1)), F.coalesce(F.max(F.size("vector")), F.lit(0)),
             F.coalesce(F.max(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)), F.lit(0.0))).first()
-        picked = rows.orderBy(F.xxhash64("id"), "id").select("vector").limit(SAMPLE).toArrow()
-        sample = _matrix(picked.column(0).combine_chunks(), self.width)
+        picked = rows.orderBy(F.xxhash64("id"), "id").select("id", "label", "vector").limit(SAMPLE).toArrow().combine_chunks()
+        sample = _matrix(picked.column("vector").combine_chunks(), self.width)
+        self.sample = picked.column("id").to_numpy(), picked.column("label").to_numpy(), sample
         tree, width = SplitTree(sample, longest, n), self.width
 
         def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,25 +199,38 @@ class Index:
         the same label are searched, or those of others. With ``home`` only the leaf that the anchor
         itself would go to is visited.
         """
-        tree, width, blocks = self.tree, self.width, self.blocks
+        tree, width, blocks, sample = self.tree, self.width, self.blocks, self.sample
+
+        def raised(anchor: np.ndarray, label: np.ndarray, vectors: np.ndarray, owner: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+            """The ends ``low`` of all windows, raised to the ``k``-th best row of the sample where it has so many."""
+            ids, labels, rows = sample
+            if len(ids) < k:
+                return low
+            scores = np.where(((labels == label[:, None]) == same_label) & (ids != anchor[:, None]), vectors @ rows.T, -np.inf)[owner]
+            scores[(scores < low[:, None]) | (scores > high[:, None])] = -np.inf
+            return np.maximum(low, np.partition(scores, -k, axis=1)[:, -k])
 
         def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for at in range(0, batch.num_rows, 512):
-                    part = batch.slice(at, 512)
+                for at in range(0, batch.num_rows, ANCHORS):
+                    part = batch.slice(at, ANCHORS)
                     vectors, windows = _matrix(part.column(2), width), part.column(3)
+                    sizes, wide = windows.value_lengths().to_numpy(), windows.flatten()
+                    owner, (names, low, high) = np.repeat(np.arange(part.num_rows), sizes), (wide.field(c).to_numpy() for c in ("window", "low", "high"))
+                    low = raised(part.column(0).to_numpy(), part.column(1).to_numpy(), vectors, owner, low, high)
                     if home:
                         wanted = tree.place(vectors)[:, None] == np.arange(tree.leaves)
                     else:
-                        owner, wide = np.repeat(np.arange(part.num_rows), windows.value_lengths().to_numpy()), windows.flatten()
                         wanted = np.zeros((part.num_rows, tree.leaves), bool)
-                        np.logical_or.at(wanted, owner, tree.reached(vectors[owner], *(wide.field(c).to_numpy() for c in ("low", "high"))))
+                        np.logical_or.at(wanted, owner, tree.reached(vectors[owner], low, high))
                     row, leaf = np.nonzero(wanted)
                     row, leaf = np.repeat(row, blocks[leaf]), np.repeat(leaf, blocks[leaf])
                     # The number of a block is its place in the run of equal (anchor, leaf).
                     runs = np.flatnonzero(np.diff(row * tree.leaves + leaf, prepend=-1))
                     block = np.arange(len(row)) - np.repeat(runs, np.diff(runs, append=len(row)))
-                    yield pa.RecordBatch.from_arrays([*[c.take(pa.array(row)) for c in part.columns], pa.array(leaf.astype(np.int32)), pa.array(block.astype(np.int32))],
+                    ends = pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32))
+                    told = pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays([pa.array(x) for x in (names, low, high)], ["window", "low", "high"]))
+                    yield pa.RecordBatch.from_arrays([*[c.take(pa.array(row)) for c in (*part.columns[:3], told)], pa.array(leaf.astype(np.int32)), pa.array(block.astype(np.int32))],
                                                      ["id", "label", "vector", "windows", "leaf", "block"])
 
         dealt = F.pmod(F.xxhash64("id"), F.get(F.lit([int(b) for b in blocks]), F.col("leaf"))).cast("int")
