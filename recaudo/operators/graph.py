@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import remove_folder, work_dir
+from .relational import splittable
 
 
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
@@ -46,12 +47,12 @@ def _stored(pairs: DataFrame, path: str) -> DataFrame:
 def _large_star(pairs: DataFrame) -> DataFrame:
     both = pairs.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
         pairs.select(F.col("lo").alias("u"), F.col("hi").alias("v")))
-    nearest = both.groupBy("u").agg(F.min(F.least("u", "v")).alias("m"))
+    nearest = splittable(both.groupBy("u").agg(F.min(F.least("u", "v")).alias("m")))
     return pairs.select(F.col("lo").alias("u"), F.col("hi").alias("v")).join(nearest, "u").select(
         F.col("v").alias("hi"), F.col("m").alias("lo")).distinct()
 
 
 def _small_star(pairs: DataFrame) -> DataFrame:
-    nearest = pairs.groupBy("hi").agg(F.min("lo").alias("m"))
+    nearest = splittable(pairs.groupBy("hi").agg(F.min("lo").alias("m")))
     moved = pairs.join(nearest, "hi").filter(F.col("lo") != F.col("m")).select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
     return nearest.select("hi", F.col("m").alias("lo")).unionByName(moved).distinct()

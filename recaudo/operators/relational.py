@@ -38,3 +38,13 @@ def anti_join_keys(df: DataFrame, key: Column, other_keys: DataFrame, key_name:
     tagged = df.withColumn(key_name, key)
     distinct = other_keys.filter(F.col(key_name).isNotNull()).distinct()
     return tagged.join(distinct, key_name, "left_anti").drop(key_name)
+
+
+def splittable(groups: DataFrame) -> DataFrame:
+    """``groups``, an aggregate, dealt by whole rows, so that Spark can split a join on its key.
+
+    Spark splits a skewed join only where a shuffle feeds each side directly. An aggregate on
+    the join key is already dealt by it and gets no shuffle of its own, so all rows of a hot
+    key on the other side would stay in one task.
+    """
+    return groups.repartition(*groups.columns)

@@ -1,9 +1,13 @@
 """Hot keys: one debtor and one phone holding a large share of the rows. Results are the
 same whether or not AQE splits the skewed partitions and coalesces the small ones."""
 
+from contextlib import contextmanager
+
 import pytest
 from pyspark.sql import functions as F
 
+from recaudo.operators import graph
+from recaudo.operators.relational import splittable
 from recaudo.plans import bots, campaigns, contacts
 from recaudo.tables import read_table
 from helpers import rows_of, same_multiset
@@ -16,6 +20,21 @@ SKEW_CONF = {
 }
 
 
+@contextmanager
+def forced_splits(spark):
+    before = {k: spark.conf.get(k, None) for k in SKEW_CONF}
+    try:
+        for k, v in SKEW_CONF.items():
+            spark.conf.set(k, v)
+        yield
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
 @pytest.fixture(scope="module")
 def skewed(spark):
     import os
@@ -32,16 +51,23 @@ def skewed(spark):
                                    contacts.shared_phone_groups, contacts.contact_universe])
 def test_same_result_with_forced_skew_splits(spark, skewed, build):
     plain = rows_of(build(skewed))
-    before = {k: spark.conf.get(k, None) for k in SKEW_CONF}
-    try:
-        for k, v in SKEW_CONF.items():
-            spark.conf.set(k, v)
+    with forced_splits(spark):
         split = rows_of(build(skewed))
-    finally:
-        for k, v in before.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
     ok, detail = same_multiset(plain, split)
     assert ok, detail
+
+
+def least_beside(rows):
+    return rows.join(splittable(rows.groupBy("hi").agg(F.min("lo").alias("m"))), "hi")
+
+
+@pytest.mark.parametrize("build, hot", [(least_beside, "hi"), (graph._large_star, "lo"), (graph._small_star, "hi")])
+def test_a_hot_key_is_split(spark, build, hot):
+    """One node has half of all links; the joins that bring every link its minimum share it out."""
+    spread = F.col("id") + 1_000_000
+    ends = {hot: F.when(F.col("id") % 2 == 0, F.lit(7)).otherwise(spread), "lo" if hot == "hi" else "hi": spread + 1_000_000}
+    links = spark.range(0, 40_000, 1, 8).select(*[end.cast("long").alias(name) for name, end in ends.items()])
+    with forced_splits(spark):
+        found = build(links)
+        found.collect()
+        assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
