@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
+from ..operators.relational import splittable
 from ..session import work_dir
 from .unions import merge_links
 
@@ -87,7 +88,7 @@ def bucket_links(points: DataFrame, tables: int, threshold: float, max_bucket: i
     place = ["tab", "size", "key"]
     sizes = spread.groupBy(*place).agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
     parts = F.ceil(F.col("members") / max_bucket).cast("int")
-    units = spread.join(sizes.select(*place, parts.alias("parts")), place)
+    units = spread.join(splittable(sizes.select(*place, parts.alias("parts"))), place)
     units = units.withColumn("part", F.pmod(F.xxhash64("point"), "parts").cast("int")).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     place += ["s", "t"]

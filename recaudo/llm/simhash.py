@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
+from ..operators.relational import splittable
 from ..session import work_dir
 from .rows import id_key, keep_once, text_key
 from .unions import merge_links
@@ -142,7 +143,7 @@ def near_links(points: DataFrame, distance: int = 2, max_group: int = 500_000) -
     parts = F.ceil(F.col("n") / max_group).cast("int")
     own = F.pmod(F.xxhash64("value"), F.col("parts")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    units = (dealt.join(sizes.select("block", "key", parts.alias("parts")), ["block", "key"])
+    units = (dealt.join(splittable(sizes.select("block", "key", parts.alias("parts"))), ["block", "key"])
              .withColumn("own", own).withColumn("other", other)
              .select("block", "key", F.least("own", "other").alias("s"), F.greatest("own", "other").alias("t"), "value"))
     spread = units.repartition("block", "key", "s", "t").sortWithinPartitions(
@@ -208,7 +209,7 @@ def simhash_groups(docs: DataFrame, shingle: int = 3, distance: int = 2) -> Data
     linked = connected_components(near_links(points.select("fp"), distance))
     labelled = points.join(linked.withColumnRenamed("node", "fp"), "fp", "left").select(
         "fp", "first", F.coalesce("component", "fp").alias("group"))
-    smallest = labelled.groupBy("group").agg(F.min("first").alias("component_id"))
+    smallest = splittable(labelled.groupBy("group").agg(F.min("first").alias("component_id")))
     return rows.join(labelled.select("fp", "group").join(smallest, "group"), "fp").select(
         "id", "text_hash", "fp", "group", "component_id")
 
