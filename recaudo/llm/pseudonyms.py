@@ -27,18 +27,35 @@ ROUNDS = 8
 CLASSES = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 FIRST_DAY, DAYS = date(1900, 1, 1).toordinal(), 365 * 200
 
+
+def _secret(least: int) -> str:
+    """A value of at least ``least`` characters: in quotes up to the closing one, else up to
+    white space or a quote that closes what is around it."""
+    return (r"(?:\"(?:[^\"\\\n]|\\.){N,}(?=\")|'(?:[^'\\\n]|\\.){N,}(?=')|[\"']?(?:[^\s\"']|[\"'](?![\s,;:)\]}>]|$)){N,})"
+            .replace("N,", f"{least},"))
+
+
+#: How phone numbers without a country code or brackets are grouped: by 3, 3 and 4 digits, with a leading
+#: zero, as Chinese mobiles, or by 2, 4 and 4 digits.
+NATIONAL = (r"\d{3}[ .-]\d{3}[ .-]?\d{4}|0\d{1,3}[ .-]\d{3,4}[ .-]?\d{4}"
+            r"|(?:1[3-9]\d|\d\d)(?:-\d{4}-|\.\d{4}\.| \d{4} )\d{4}")
+
 #: What is looked for, by kind. Every pattern starts where no word or number is under way.
 PATTERNS = {
     "email": r"(?<![\w.+%-])[\w.+%-]{1,64}@[\w-]+(?:\.[\w-]+)+",
-    "secret": r"(?i:\b(?:password|passwd|secret|token|api[_-]?key)\b\s{0,3}[=:]\s{0,3})"
-              # In quotes up to the closing one, else up to white space or a quote that closes what is around it.
-              r"(?:\"(?:[^\"\\\n]|\\.){8,}(?=\")|'(?:[^'\\\n]|\\.){8,}(?=')|[\"']?(?:[^\s\"']|[\"'](?![\s,;:)\]}>]|$)){8,})",
+    # Shorter ones stand on the line of their label; prose has "secret:" and "token:" too, so there they mix letters and digits.
+    "secret": r"(?i:\b(?:password|passwd|secret|token|api[_-]?key)\b\s{0,3}[=:]\s{0,3})" + _secret(8)
+              + r"|(?i:\b(?:password|passwd|api[_-]?key)\b[ \t]{0,3}[=:][ \t]{0,3})(?=[\"']?[^\s\"']{0,6}[A-Za-z0-9])" + _secret(1)
+              + r"|(?i:\b(?:secret|token)\b[ \t]{0,3}[=:][ \t]{0,3})(?=[\"']?[^\s\"']{0,6}\d)(?=[\"']?[^\s\"']{0,6}[A-Za-z])" + _secret(1),
     "iban": r"\b[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
     "date": r"(?<![\w./-])(?:\d{4}-\d\d-\d\d|\d\d[/.]\d\d[/.]\d{4})(?![\w/-]|\.\d)",
     "ip": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)",
     "card": r"(?<!\w)(?<!\D-)\d(?:[ -]?\d){12,18}(?!\w|-[^\W\d])",
     # Three groups of four digits with a fourth beside them are no phone.
-    "phone": r"(?<![\w(+])(?!(?:\d{4}[ -]){3}\d{4}(?!\d))(?!(?<=\d{4}[ -])(?:\d{4}[ -]){2}\d{4}(?!\d))(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]?\d{4}(?![\w-])|(?<!\w)\+\d{8,15}(?!\w)",
+    "phone": r"(?<![\w(+])(?!(?:\d{4}[ -]){3}\d{4}(?!\d))(?!(?<=\d{4}[ -])(?:\d{4}[ -]){2}\d{4}(?!\d))"
+             # A year in brackets is no area code.
+             r"(?:(?:\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})|\((?!(?:19|20)\d\d\))\d{2,4}\))[ .-]\d{3,4}[ .-]?\d{4}|" + NATIONAL
+             + r")(?![\w-])|(?<!\w)\+\d{8,15}(?!\w)",
     "ssn": r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])",
 }
 #: Longer secrets are permuted in pieces of so many characters, which the network mixes in full.

@@ -44,6 +44,21 @@ def test_other_text_stays():
     assert replacer(KEY)("7" * 200_000) == ("7" * 200_000, 0)
 
 
+@pytest.mark.parametrize("text", [
+    "seasons 2019-2020 2021", "In 1990 12345678 people", "Smith (2019) 1234-1245", "rows of 250 1000 2000", "2019 300 4000",
+    "The secret: butter", "token = 512", "Password:\n\nName", "password=''", "password = ***"])
+def test_plain_numbers_and_words_stay(text):
+    assert replacer(KEY)(text) == (text, 0)
+
+
+@pytest.mark.parametrize("phone", [
+    # Made-up numbers for the test.
+    "212-555-0198", "(212) 555-0198", "212.555.0198", "300 5550198", "020 7946 0958", "+44 20 7946 0958", "11 4321 8765", "+12125550198"])
+def test_phones_of_many_groupings_are_replaced(phone):
+    new, found = replacer(KEY)(f"Call {phone} today")
+    assert found == 1 and phone not in new and shape(new) == shape(f"Call {phone} today")
+
+
 #: Made-up values for the test, each in brackets, with other digits around them.
 CROWDED = ["[4111 1111 1111 1111] 12/27", "[4111-1111-1111-1111]-123", "[4111111111111111] 123", "[3782 822463 10005] 1227 1234", "77 [4111 1111 1111 1111]", "2024 [4111 1111 1111 1111]",
            "[212 555 0198] 10001", "12345 [2024-01-15]", "[219-09-9999] 12346", "[ES91 2100 0418 4502 0005 1332] 2024", "[GB82 WEST 1234 5698 7654 32] BIC"]
@@ -59,6 +74,7 @@ def test_a_value_is_found_next_to_other_digits(text):
 
 @pytest.mark.parametrize("text", [
     # Made-up secrets for the test.
+    "password: [hunter2] end", "passwd = '[x 4u]' end", "api_key=[k3Yz9] end", "token: [ab12x9] end", "password: [dragon]",
     "token = [eyJhbGciOiJI.eyJzdWIiOiIx.SflKxwRJSMeK] end", "password: [p4$s!w0rd#with.signs] end", "password='[two words, 1 dot.]' end",
     "password=[it's1longer2word] end", "(secret: \"[abc\\\"defghijk]\")", "'api_key=[b7db7aa4.5fcc7830]', end", f"api_key=[{'k3Yz' * 175}] end",
     f"api_key=[{'Ab9' * 40_000}]"])
