@@ -18,7 +18,11 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import open_writers
+
 FILES = "source_file string, load long"
+# Parquet files that a task fills side by side; each buffers its rows.
+OPEN_FILES = 4
 
 
 def _current(spark: SparkSession, store: str) -> int | None:
@@ -29,23 +33,29 @@ def _current(spark: SparkSession, store: str) -> int | None:
     return max((int(f.getPath().getParent().getParent().getName()) for f in found), default=None)
 
 
-def _write(rows: DataFrame, folder: str, partition_by: list[str], load: int | None = None) -> None:
+def _write(rows: DataFrame, folder: str, partition_by: list[str], load: int | None = None, dealt: bool = False) -> None:
     """Write ``rows`` and then, with their loads, the names of their files, those of one ``load`` only."""
-    rows.hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by).parquet(f"{folder}/rows")
+    placed = rows if dealt else rows.hint("rebalance", *partition_by)
+    with open_writers(rows.sparkSession, OPEN_FILES):
+        placed.write.mode("append").partitionBy(*partition_by).parquet(f"{folder}/rows")
     written = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
     named = written.filter(F.col("load") == load) if load else written
     named.select("source_file", "load").distinct().coalesce(1).write.mode("append").parquet(f"{folder}/files")
 
 
-def add_deliveries(rows: DataFrame, store: str, partition_by: list[str]) -> None:
-    """Add ``rows``, whose ``source_file`` names the file that delivered them, to ``store``."""
+def add_deliveries(rows: DataFrame, store: str, partition_by: list[str], dealt: bool = False) -> None:
+    """Add ``rows``, whose ``source_file`` names the file that delivered them, to ``store``.
+
+    ``dealt`` rows are written by the tasks that hold them, without a shuffle; each leaves a file in every folder it
+    has rows for, so this is for loads of few folders.
+    """
     spark = rows.sparkSession
     generation, known = _current(spark, store), None
     if generation is not None:
         known = spark.read.schema(FILES).parquet(f"{store}/{generation}/files").agg(F.max("load")).first()[0]
     # The time keeps a load apart from a broken one before it.
     load = max((known or 0) + 1, time.time_ns() // 1000)
-    _write(rows.withColumn("load", F.lit(load).cast("long")), f"{store}/{generation or 0}", partition_by, load)
+    _write(rows.withColumn("load", F.lit(load).cast("long")), f"{store}/{generation or 0}", partition_by, load, dealt)
 
 
 def read_deliveries(spark: SparkSession, store: str) -> DataFrame:

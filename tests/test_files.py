@@ -117,3 +117,25 @@ def test_marks_feed_space_separated(spark, scratch):
         fh.write('0013  RR 30 1 0 "" 82\n')
     rows = [tuple(r) for r in read_marks_feed(spark, path).collect()]
     assert rows == [("0012", "BSCS", "120 DIAS", "Y", "N", "N", "81"), ("0013", None, "RR", "30", "1", "0", "")]
+
+
+def test_dealt_rows_are_written_by_value_from_where_they_are(spark, scratch):
+    rows = spark.range(0, 3000, 1, 3).selectExpr("cast(id as string) as a", "concat('d', id % 150) as day")
+    delimited.write_delimited(rows, f"{scratch}/days", partition_by=["day"], dealt=True)
+    back = spark.read.option("header", True).option("sep", ";").csv(f"{scratch}/days").select("a", "day")
+    assert same_multiset(rows_of(back), rows_of(rows))[0]
+    assert back.inputFiles() and len(back.inputFiles()) == 3 * 150
+
+
+def test_open_writers_spare_the_sort_by_folder(spark, scratch):
+    from recaudo.session import open_writers
+    spark.sql(f"create table by_place (v long, place string) using parquet partitioned by (place) location '{scratch}/t'")
+
+    def sorts():
+        return "Sort" in spark.sql("explain insert into by_place select id, if(id % 2 = 0, 'x', 'y') from range(9)").first()[0]
+
+    assert sorts()
+    with open_writers(spark, 4):
+        assert not sorts()
+    assert sorts()
+    spark.sql("drop table by_place")
