@@ -159,3 +159,16 @@ def test_retail_list_classes_and_benefit(spark):
                    "3000000102": ("2", "Sin clasificar", "Sin Descuento", "LUIS")}
     brigada = retail_ivr_rows(df.filter("Identificacion = '1'"), client_mode="Brigada").collect()
     assert [(r["Beneficio"], r["NOMBRE"]) for r in brigada] == [("Con Descuento", "ANA")]
+
+
+def test_packed_rows_keep_every_text_and_its_order(spark):
+    from itertools import product
+
+    from recaudo.operators.relational import pack, unpack
+    # Control characters made up for this test: the ones that packed rows use themselves.
+    texts = [None, "", "\u0000", "\u0001", "\u0002", "\u0002\u0003", "\u0002\u0004a", "\u0003", " ", "a", "a\u0001", "ab", "\u00f1", "\U0001f600"]
+    rows = list(product(texts, texts))
+    df = spark.createDataFrame(rows, "x string, y string")
+    back = unpack(df.select(pack(["x", "y"]).alias("p")).orderBy("p").coalesce(1), "p", ["x", "y"])
+    ordered = sorted(rows, key=lambda r: [(v is not None, (v or "").encode()) for v in r])
+    assert [tuple(r) for r in back.collect()] == ordered

@@ -2,9 +2,14 @@
 a window group limit, and no window runs over a whole table without partitioning."""
 
 import io
+import re
 from contextlib import redirect_stdout
 
+from pyspark.sql import functions as F
+
 from recaudo import jobs
+from recaudo.plans import snapshots
+from recaudo.tables import read_table
 
 
 def plan_of(df) -> str:
@@ -62,3 +67,15 @@ def test_no_cartesian_products(spark, sf001):
                  "summary_accounts", "shared_phone_groups", "recovery_by_stage"):
         plan = plan_of(getattr(jobs, name)(spark, sf001))
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, name
+
+
+def shuffles(df):
+    return re.findall(r"Exchange ([a-z]+partitioning\(.*)", df._jdf.queryExecution().executedPlan().toString())
+
+
+def test_snapshot_files_are_shuffled_once_on_their_way_to_the_store(spark, sf001, monkeypatch):
+    stored = []
+    monkeypatch.setattr(snapshots, "add_deliveries", lambda rows, *_, dealt=False: stored.append((rows, dealt)))
+    snapshots.upsert_snapshot_files(read_table(spark, sf001, "snapshots").withColumn("source_file", F.col("col_57")), "unused")
+    [(rows, dealt)] = stored
+    assert dealt and len(shuffles(rows)) == 1 and "col_1" not in shuffles(rows)[0]
