@@ -79,3 +79,8 @@ def test_snapshot_files_are_shuffled_once_on_their_way_to_the_store(spark, sf001
     snapshots.upsert_snapshot_files(read_table(spark, sf001, "snapshots").withColumn("source_file", F.col("col_57")), "unused")
     [(rows, dealt)] = stored
     assert dealt and len(shuffles(rows)) == 1 and "col_1" not in shuffles(rows)[0]
+
+
+def test_the_day_table_does_not_shuffle_whole_rows(spark, sf001):
+    found = shuffles(snapshots.snapshot_day_table(read_table(spark, sf001, "snapshots")))
+    assert found and not any("col_" in x for x in found)
