@@ -164,7 +164,7 @@ def test_retail_list_classes_and_benefit(spark):
 def test_packed_rows_keep_every_text_and_its_order(spark):
     from itertools import product
 
-    from recaudo.operators.relational import pack, unpack
+    from recaudo.operators.relational import greatest_rows, pack, unpack
     # Control characters made up for this test: the ones that packed rows use themselves.
     texts = [None, "", "\u0000", "\u0001", "\u0002", "\u0002\u0003", "\u0002\u0004a", "\u0003", " ", "a", "a\u0001", "ab", "\u00f1", "\U0001f600"]
     rows = list(product(texts, texts))
@@ -172,3 +172,5 @@ def test_packed_rows_keep_every_text_and_its_order(spark):
     back = unpack(df.select(pack(["x", "y"]).alias("p")).orderBy("p").coalesce(1), "p", ["x", "y"])
     ordered = sorted(rows, key=lambda r: [(v is not None, (v or "").encode()) for v in r])
     assert [tuple(r) for r in back.collect()] == ordered
+    best = greatest_rows(df.withColumn("k", F.coalesce("x", F.lit("-"))), ["k"], ["x", "y"]).collect()
+    assert {r["k"]: (r["x"], r["y"]) for r in best} == {"-" if x is None else x: (x, "\U0001f600") for x in texts}

@@ -84,3 +84,9 @@ def test_snapshot_files_are_shuffled_once_on_their_way_to_the_store(spark, sf001
 def test_the_day_table_does_not_shuffle_whole_rows(spark, sf001):
     found = shuffles(snapshots.snapshot_day_table(read_table(spark, sf001, "snapshots")))
     assert found and not any("col_" in x for x in found)
+
+
+def test_stages_do_not_read_columns_that_decide_nothing(spark, sf001):
+    for name in ("stage_roll_rates", "stage_periods", "daily_assigned_counts"):
+        plan = plan_of(getattr(jobs, name)(spark, sf001))
+        assert "col_43" in plan and "col_44" not in plan and "col_56" not in plan, name
